@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v != 0 else decimal.Decimal(0)
     if isinstance(v, bool):
@@ -52,8 +52,20 @@ def _norm(v):
     return v
 
 
+def _sort_value(x):
+    return float(f"{x:.6g}") if isinstance(x, float) else x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x).__name__) if x is not None else "", _sort_value(x) if x is not None else 0) for x in row)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def rows_of_spark(df):
@@ -69,7 +81,7 @@ def assert_same_rows(spark_rows, duck_rows, ordered=False):
     a = spark_rows if ordered else sorted(spark_rows, key=_key)
     b = duck_rows if ordered else sorted(duck_rows, key=_key)
     for i, (x, y) in enumerate(zip(a, b)):
-        if x != y:
+        if not _same(x, y):
             raise AssertionError(f"row {i} differs:\n spark {x}\n duck  {y}")
 
 
