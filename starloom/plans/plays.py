@@ -104,7 +104,9 @@ def latest_user_rows(log: DataFrame) -> DataFrame:
     itemInSession) and its time as ``last_play_time``."""
     rows = _user_rows(log).select(user_id().alias("user_id"), "ts", "sessionId", "itemInSession",
                                   *[F.col(src).alias(dst) for dst, src in USER_ATTRS.items()])
-    last = K.pick_per_key(rows, ["user_id"], ["ts", "sessionId", "itemInSession"], "last", values=[*USER_ATTRS, "ts"])
+    # Attributes only break ties between rows equal on the declared order.
+    order = ["ts", "sessionId", "itemInSession", *K.nulls_low(*USER_ATTRS)]
+    last = K.pick_per_key(rows, ["user_id"], order, "last", values=[*USER_ATTRS, "ts"])
     return last.select("user_id", *USER_ATTRS, from_epoch_ms("ts").alias("last_play_time"))
 
 
@@ -181,6 +183,9 @@ def play_fact_surrogate_keys(log: DataFrame, start: int = 1) -> DataFrame:
     return keyed.select("songplay_id", "ts", F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "user_id")
 
 
+# Order among fact rows equal on (ts, session, item): the remaining columns, NULL first.
+TIE_BREAK = ["song_id", "artist_id", "user_id", "level", "location", "user_agent"]
+
 FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
 
@@ -196,7 +201,8 @@ def fact_plays_lookup(log: DataFrame, catalog: DataFrame) -> DataFrame:
     p = log.filter(is_play())
     c = one_song_per_key(catalog)
     joined = p.join(c, _match(p, c, MATCH_FULL), "left").select("ts", "itemInSession", *_fact_columns(p, from_epoch_ms("ts")))
-    keyed = K.assign_surrogate_keys(joined, ["ts", "session_id", "itemInSession"], "songplay_id", start=1)
+    # The other columns only break ties between plays equal on (ts, session, item).
+    keyed = K.assign_surrogate_keys(joined, ["ts", "session_id", "itemInSession", *TIE_BREAK], "songplay_id", start=1)
     return keyed.select(*FACT_COLUMNS)
 
 
@@ -213,7 +219,7 @@ def new_incremental_facts(log: DataFrame, catalog: DataFrame, existing: DataFram
     rows = matched_plays(log, catalog).select("ts", "itemInSession", *_fact_columns(log, from_epoch_ms("ts")))
     seen = existing.select("start_time", "user_id", "session_id").dropDuplicates()
     fresh = rows.join(seen, ["start_time", "user_id", "session_id"], "left_anti")
-    keyed = K.assign_surrogate_keys(fresh, ["ts", "session_id", "itemInSession", "song_id", "artist_id"], "songplay_id", start=start)
+    keyed = K.assign_surrogate_keys(fresh, ["ts", "session_id", "itemInSession", *TIE_BREAK], "songplay_id", start=start)
     return keyed.select(*FACT_COLUMNS)
 
 
