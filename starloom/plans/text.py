@@ -4,9 +4,8 @@ Posts are rows with a text column (here each ``documents`` row is a post whose
 text is its title). Tokens are split on runs of white space; a leading or
 trailing run yields an empty token, counted like any other.
 
-The tagger is a caller-supplied function ``Column(array<string>) ->
-Column(array<struct<result, metadata>>)``. The default, ``rule_tagger``, tags
-each token in one projection (``transform`` over the token array, no shuffle):
+The tagger is a caller-supplied function ``tagger(word, previous word) ->
+tag column``. The default, ``rule_tag``, tags each token in one flat projection:
 a short closed-class lexicon, number and punctuation patterns, word suffixes,
 and capitalisation away from a sentence start for proper nouns. It stands in for
 a pretrained statistical tagger, which is not available here; its tags follow
@@ -15,8 +14,6 @@ the Penn Treebank set, so downstream jobs work the same with either.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,51 +47,84 @@ CLOSED_CLASS = {
 PROPER_NOUN_TAGS = ("NNP", "NNPS")
 
 
-def _lexicon() -> Column:
-    pairs = []
+def _closed_class_tag(lower: Column) -> Column:
+    """The closed-class tag of a lower-cased word, or NULL (hash-set membership tests)."""
+    out = None
     for tag, words in CLOSED_CLASS.items():
-        for w in words.split():
-            pairs += [F.lit(w), F.lit(tag)]
-    return F.create_map(*pairs)
+        cond = lower.isin(*words.split())
+        out = F.when(cond, F.lit(tag)) if out is None else out.when(cond, F.lit(tag))
+    return out
 
 
 def tokenize_posts(df: DataFrame, col: str = "text") -> Column:
     return F.split(F.col(col), WHITESPACE)
 
 
-def rule_tagger(tokens: Column) -> Column:
-    """Tag every token; metadata holds the word and its position."""
-    lexicon = _lexicon()
-
-    def tag(word: Column, i: Column) -> Column:
-        prev = F.when(i > 0, F.element_at(tokens, i))
-        sentence_start = (i == 0) | prev.rlike(r"[.!?]$") | (prev == F.lit(""))
-        core = F.regexp_replace(word, PUNCT_EDGES, "")
-        lower = F.lower(core)
-        capital = core.rlike(r"^\p{Lu}")
-        return (
-            F.when(core == "", F.when(word == "", F.lit("")).otherwise(F.lit(".")))
-            .when(core.rlike(r"^[0-9][0-9.,:/-]*$"), F.lit("CD"))
-            .when(F.element_at(lexicon, lower).isNotNull() & (~capital | sentence_start), F.element_at(lexicon, lower))
-            .when(capital & ~sentence_start & core.rlike(r"\p{L}s$") & (F.length(core) > 3), F.lit("NNPS"))
-            .when(capital & ~sentence_start, F.lit("NNP"))
-            .when(lower.rlike(r"ly$"), F.lit("RB"))
-            .when(lower.rlike(r"ing$"), F.lit("VBG"))
-            .when(lower.rlike(r"ed$"), F.lit("VBD"))
-            .when(lower.rlike(r"(ous|ful|ive|able|ible|al|ic|less)$"), F.lit("JJ"))
-            .when(lower.rlike(r"[^s]s$"), F.lit("NNS"))
-            .otherwise(F.lit("NN"))
-        )
-
-    return F.transform(tokens, lambda w, i: F.struct(
-        tag(w, i).alias("result"),
-        F.create_map(F.lit("word"), w, F.lit("index"), i.cast("string")).alias("metadata"),
-    ))
-
-
-def annotate_posts(posts: DataFrame, col: str = "text", tagger: Callable[[Column], Column] = rule_tagger) -> DataFrame:
-    """Add ``pos: array<struct<result, metadata>>`` with one tag per token."""
-    return posts.withColumn("pos", tagger(tokenize_posts(posts, col)))
+def token_features(word: Column, prev: Column) -> dict[str, Column]:
+    """Per-token features the rule tagger decides on."""
+    core = F.regexp_replace(word, PUNCT_EDGES, "")
+    return {
+        "_core": core,
+        "_lower": F.lower(core),
+        "_start": F.coalesce(prev.rlike(r"[.!?]$") | (prev == F.lit("")), F.lit(True)),
+    }
+
+
+def rule_tag_from_features(word: Column, core: Column, lower: Column, start: Column) -> Column:
+    capital = core.rlike(r"^\p{Lu}")
+    closed = _closed_class_tag(lower)
+    return (
+        F.when(core == "", F.when(word == "", F.lit("")).otherwise(F.lit(".")))
+        .when(core.rlike(r"^[0-9][0-9.,:/-]*$"), F.lit("CD"))
+        .when(closed.isNotNull() & (~capital | start), closed)
+        .when(capital & ~start & core.rlike(r"\p{L}s$") & (F.length(core) > 3), F.lit("NNPS"))
+        .when(capital & ~start, F.lit("NNP"))
+        .when(lower.rlike(r"ly$"), F.lit("RB"))
+        .when(lower.rlike(r"ing$"), F.lit("VBG"))
+        .when(lower.rlike(r"ed$"), F.lit("VBD"))
+        .when(lower.rlike(r"(ous|ful|ive|able|ible|al|ic|less)$"), F.lit("JJ"))
+        .when(lower.rlike(r"[^s]s$"), F.lit("NNS"))
+        .otherwise(F.lit("NN"))
+    )
+
+
+def rule_tag(word: Column, prev: Column) -> Column:
+    """Penn Treebank tag of one token given the previous token (NULL at the start)."""
+    f = token_features(word, prev)
+    return rule_tag_from_features(word, f["_core"], f["_lower"], f["_start"])
+
+
+def tag_tokens(posts: DataFrame, col: str = "text", key: str = "doc_id", tagger=None) -> DataFrame:
+    """One row per token: (key, index, word, result).
+
+    Each token is paired with its predecessor in one array pass, exploded, and
+    tagged in flat projections that whole-stage code generation compiles; the
+    rule tagger's features are computed once in their own projection.
+    ``tagger(word, prev) -> Column`` may replace the rule tagger.
+    """
+    tokens = posts.select(key, tokenize_posts(posts, col).alias("_t"))
+    prevs = F.concat(F.array(F.lit(None).cast("string")), F.slice("_t", 1, F.greatest(F.size("_t") - 1, F.lit(0))))
+    pairs = tokens.select(key, F.posexplode(F.arrays_zip(F.col("_t").alias("w"), prevs.alias("p"))).alias("index", "_pair"))
+    pairs = pairs.select(key, "index", F.col("_pair.w").alias("word"), F.col("_pair.p").alias("_prev"))
+    if tagger is not None:
+        return pairs.select(key, "index", "word", tagger(F.col("word"), F.col("_prev")).alias("result"))
+    feats = pairs.select(key, "index", "word", *[c.alias(n) for n, c in token_features(F.col("word"), F.col("_prev")).items()])
+    tag = rule_tag_from_features(F.col("word"), F.col("_core"), F.col("_lower"), F.col("_start"))
+    return feats.select(key, "index", "word", tag.alias("result"))
+
+
+def annotate_posts(posts: DataFrame, col: str = "text", key: str = "doc_id", tagger=None) -> DataFrame:
+    """Add ``pos: array<struct<result, metadata>>`` with one tag per token, in token order.
+
+    Tags are regrouped per post; a post's tags are no larger than the post itself.
+    """
+    tags = tag_tokens(posts, col, key, tagger)
+    grouped = tags.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("index", "result", "word"))).alias("_tags"))
+    pos = grouped.select(key, F.transform("_tags", lambda e: F.struct(
+        e["result"].alias("result"),
+        F.create_map(F.lit("word"), e["word"], F.lit("index"), e["index"].cast("string")).alias("metadata"),
+    )).alias("pos"))
+    return posts.join(pos, key, "left")
 
 
 def word_count(posts: DataFrame, col: str = "text") -> DataFrame:
@@ -103,11 +133,11 @@ def word_count(posts: DataFrame, col: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def proper_noun_counts(annotated: DataFrame) -> DataFrame:
+def proper_noun_counts(tags: DataFrame) -> DataFrame:
     """Words tagged NNP or NNPS (surrounding punctuation removed), with how often each occurs."""
-    tags = annotated.select(F.explode("pos").alias("t")).filter(F.col("t.result").isin(*PROPER_NOUN_TAGS))
-    word = F.regexp_replace(F.col("t.metadata")["word"], PUNCT_EDGES, "")
-    return tags.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    nouns = tags.filter(F.col("result").isin(*PROPER_NOUN_TAGS))
+    word = F.regexp_replace(F.col("word"), PUNCT_EDGES, "")
+    return nouns.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
 # --------------------------------------------------------------------------- jobs
@@ -126,4 +156,4 @@ def posts_pos_annotation_job(spark, root):
 
 
 def proper_noun_counts_job(spark, root):
-    return proper_noun_counts(annotate_posts(_posts(spark, root)))
+    return proper_noun_counts(tag_tokens(_posts(spark, root)))

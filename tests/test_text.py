@@ -25,5 +25,5 @@ def test_rule_tagger_marks_proper_nouns_away_from_sentence_start(spark):
     assert tagged["Lisbon"] == "NNP" and tagged["Porto."] == "NNP"
     assert tagged["The"] == "DT" and tagged["Then"] == "RB" and tagged["quickly"] == "RB"
     assert len(tags) == 11
-    counts = {r["word"]: r["count"] for r in text.proper_noun_counts(text.annotate_posts(posts)).collect()}
+    counts = {r["word"]: r["count"] for r in text.proper_noun_counts(text.tag_tokens(posts)).collect()}
     assert counts == {"Lisbon": 1, "Porto": 1}
