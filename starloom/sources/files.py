@@ -42,7 +42,7 @@ def stage_json_auto(spark: SparkSession, path: str, names: Sequence[str], types:
 
 def stage_json_paths(spark: SparkSession, path: str, columns: dict[str, str], types: dict[str, str] | None = None) -> DataFrame:
     """The i-th JSON path feeds the i-th column: ``{"column": "$.a.b"}``; other keys are ignored."""
-    lines = spark.read.text(path)
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
     out = lines.select(*[F.get_json_object("value", p).alias(c) for c, p in columns.items()])
     if types:
         out = out.select(*[F.col(c).try_cast(types.get(c, "string")).alias(c) for c in columns])
@@ -68,17 +68,31 @@ def stage_delimited(spark: SparkSession, path: str, schema, sep: str = ",", skip
                     date_format: str | None = None, time_format: str | None = None, keep_empty_strings: bool = True) -> DataFrame:
     """Typed, positional bulk load of delimited text.
 
-    Spark reads an empty field as NULL; with ``keep_empty_strings`` an empty
-    quoted field stays ``''`` in string columns, as a bulk loader keeps it.
+    Fields are read as text (the i-th field feeds the i-th column) and then
+    cast. Spark's reader turns an empty field into NULL; with
+    ``keep_empty_strings`` an empty field stays ``''`` in string columns, as a
+    bulk loader keeps it, and is NULL in typed columns.
     """
-    reader = spark.read.schema(schema).option("sep", sep).option("header", skip_header).option("quote", quote).option("escape", quote)
-    if date_format:
-        reader = reader.option("dateFormat", date_format)
-    if time_format:
-        reader = reader.option("timestampNTZFormat", time_format).option("timestampFormat", time_format)
+    target = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in target.fields])
+    reader = spark.read.schema(text).option("sep", sep).option("header", skip_header).option("quote", quote).option("escape", quote)
     if keep_empty_strings:
-        reader = reader.option("emptyValue", "")
-    return reader.option("mode", "FAILFAST").csv(path)
+        reader = reader.option("nullValue", "\u0000")
+    raw = reader.option("mode", "FAILFAST").csv(path)
+    cols = []
+    for f in target.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            cols.append(c.alias(f.name))
+            continue
+        c = F.nullif(c, F.lit(""))
+        if isinstance(f.dataType, T.DateType) and date_format:
+            cols.append(F.try_to_date(c, F.lit(date_format)).alias(f.name))
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) and time_format:
+            cols.append(F.try_to_timestamp(c, F.lit(time_format)).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
