@@ -98,7 +98,7 @@ def write_keyed(spark: SparkSession, star: LineOrderStar, prefix: str, buckets:
     part = bucketed(star.part, "part", "partkey")
     customer = bucketed(star.customer, "customer", "custkey")
     supp_path = f"{prefix}/keyed/supplier"
-    star.supplier.coalesce(1).sortWithinPartitions("suppkey").write.mode("overwrite").parquet(supp_path)
+    star.supplier.sortWithinPartitions("suppkey").write.mode("overwrite").parquet(supp_path)
     supplier = bounded_broadcast(spark.read.parquet(supp_path), SUPPLIER_BROADCAST_ROWS)
     return LineOrderStar(lineorder, part, supplier, customer)
 
