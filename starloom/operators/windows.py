@@ -25,8 +25,11 @@ def suffix_count(df: DataFrame, key: str, ts: str, flag: Column, name: str, buck
     later = Window.partitionBy(key).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(key, "_bucket", F.coalesce(F.sum("_total").over(later), F.lit(0)).alias("_later"))
 
-    out = flagged.join(per_bucket, [key, "_bucket"], "inner")
-    return out.withColumn(name, (F.col("_within") + F.col("_later")).cast("bigint")).drop("_flag", "_bucket", "_within", "_later")
+    # Null-safe, so rows with a NULL key (one group, as in a window) are kept.
+    per_bucket = per_bucket.withColumnRenamed(key, "_key").withColumnRenamed("_bucket", "_b")
+    cond = flagged[key].eqNullSafe(per_bucket["_key"]) & flagged["_bucket"].eqNullSafe(per_bucket["_b"])
+    out = flagged.join(per_bucket, cond, "inner")
+    return out.withColumn(name, (F.col("_within") + F.col("_later")).cast("bigint")).drop("_flag", "_bucket", "_within", "_later", "_key", "_b")
 
 
 def event_phase(df: DataFrame, user: str, ts: str, marker_col: str, marker_value: str, name: str = "phase") -> DataFrame:

@@ -21,12 +21,17 @@ def test_suffix_count_matches_brute_force_with_ties_and_buckets(spark):
         for _ in range(60):
             rows.append((user, rng.randrange(0, 500_000), rng.choice(["Home", "NextSong", "Submit Downgrade"])))
     rows += [("42", 1000, "Submit Downgrade"), ("42", 1000, "Submit Downgrade"), ("42", 1000, "Home")]  # ties, repeats
+    rows += [(None, 5, "Submit Downgrade"), (None, 9, "Home")]  # a NULL user is one group
     df = spark.createDataFrame(rows, "userId string, ts long, page string")
     got = suffix_count(df, "userId", "ts", F.col("page") == "Submit Downgrade", "phase", bucket_ms=50_000).collect()
+    def order(r):
+        return (r[0] is None, r[0] or "", r[1], r[2], r[3])
+
     expected = sorted(
-        (u, t, p, sum(1 for (u2, t2, p2) in rows if u2 == u and t2 >= t and p2 == "Submit Downgrade")) for (u, t, p) in rows
+        ((u, t, p, sum(1 for (u2, t2, p2) in rows if u2 == u and t2 >= t and p2 == "Submit Downgrade")) for (u, t, p) in rows),
+        key=order,
     )
-    assert sorted((r["userId"], r["ts"], r["page"], r["phase"]) for r in got) == expected
+    assert sorted(((r["userId"], r["ts"], r["page"], r["phase"]) for r in got), key=order) == expected
 
 
 def test_avg_events_between_counts_open_runs_and_skips_empty_runs(spark):
