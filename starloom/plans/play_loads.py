@@ -402,3 +402,23 @@ def daily_log_consolidation_job(spark, root):
 def bad_record_split_job(spark, root):
     log, _ = _inputs(spark, root)
     return split_bad_records(log, _scratch(spark, "event-records"))
+
+
+def split_bad_json(spark: SparkSession, path: str, schema: str, digit_cols: Sequence[str], out: str) -> DataFrame:
+    """Read JSON lines as text, parse with ``from_json`` (a raw-file query on only the
+    corrupt-record column is not allowed), set aside unparsable lines and rows whose
+    ``digit_cols`` are not all digits, and count both while writing."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    parsed = lines.select("value", F.from_json("value", f"{schema}, _corrupt string", options).alias("r"))
+    unparsable = F.col("r._corrupt").isNotNull()
+    bad_digits = F.lit(False)
+    for c in digit_cols:
+        bad_digits = bad_digits | ~F.coalesce(F.col(f"r.{c}").cast("string").rlike("^[0-9]+$"), F.lit(False))
+    obs = Observation("bad_json")
+    flagged = parsed.withColumn("set_aside", unparsable | bad_digits).observe(
+        obs, F.count_if(unparsable).alias("unparsable"), F.count_if(~unparsable & bad_digits).alias("not_digits"),
+        F.count_if(~(unparsable | bad_digits)).alias("kept"))
+    flagged.write.mode("overwrite").partitionBy("set_aside").parquet(out)
+    counts = obs.get
+    return spark.createDataFrame([(k, int(counts[k])) for k in ["unparsable", "not_digits", "kept"]], "check string, rows bigint")
