@@ -221,6 +221,24 @@ def mean_expense_by(fact: DataFrame, legislatures: DataFrame, deputies_dim: Data
                                                   F.count(F.lit(1)).alias("expenses"))
 
 
+def expense_monthly_trend(fact: DataFrame) -> DataFrame:
+    """Net spending per (year, month, expense type) with the previous month's total
+    for the same type and the change. The window runs over the monthly aggregate
+    (one row per type and month), never over raw lines."""
+    monthly = fact.groupBy("year", "month", "expenseType").agg(
+        F.sum("liqValue").cast("decimal(38,2)").alias("total_liq"), F.count(F.lit(1)).alias("expenses"))
+    ym = F.col("year") * 12 + F.col("month")
+    prev = Window.partitionBy("expenseType").orderBy(ym)
+    with_prev = monthly.withColumn("_ym", ym).withColumn("_prev_ym", F.lag("_ym").over(prev)) \
+        .withColumn("_prev_total", F.lag("total_liq").over(prev))
+    is_prev_month = F.col("_prev_ym") == F.col("_ym") - 1
+    return with_prev.select(
+        "year", "month", "expenseType", "total_liq", "expenses",
+        F.when(is_prev_month, F.col("_prev_total")).alias("prev_total_liq"),
+        F.when(is_prev_month, F.col("total_liq") - F.col("_prev_total")).cast("decimal(38,2)").alias("change_liq"),
+    )
+
+
 def row_count_reconcile(expense_rows: DataFrame, exact: bool = False) -> DataFrame:
     """Staged lines (distinct over all columns) against the fact built from them."""
     staging = expense_rows.distinct()
@@ -374,6 +392,10 @@ def mean_expense_by_job(spark, root):
     return mean_expense_by(fact, _t(spark, root, "legislatures"), deps)
 
 
+def expense_monthly_trend_job(spark, root):
+    return expense_monthly_trend(fact_expenses(_t(spark, root, "expense_rows")))
+
+
 def quality_row_count_reconcile_job(spark, root, exact: bool = False):
     return Q.require(row_count_reconcile(_t(spark, root, "expense_rows"), exact))
 

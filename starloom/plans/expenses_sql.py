@@ -93,3 +93,18 @@ WITH s AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT * FROM expense_rows)),
 f AS (SELECT COUNT(*) AS n FROM ({FACT_EXPENSES_SQL}))
 SELECT s.n AS staging_rows, f.n AS final_rows, (s.n > 0 AND f.n > 0 AND f.n >= s.n) AS passed FROM s, f
 """
+
+EXPENSE_MONTHLY_TREND_SQL = f"""
+WITH m AS (
+  SELECT year, month, expenseType, CAST(SUM(liqValue) AS DECIMAL(38,2)) AS total_liq, COUNT(*) AS expenses
+  FROM ({FACT_EXPENSES_SQL}) GROUP BY 1, 2, 3),
+w AS (
+  SELECT *, year * 12 + month AS ym,
+         LAG(year * 12 + month) OVER (PARTITION BY expenseType ORDER BY year * 12 + month) AS prev_ym,
+         LAG(total_liq) OVER (PARTITION BY expenseType ORDER BY year * 12 + month) AS prev_total
+  FROM m)
+SELECT year, month, expenseType, total_liq, expenses,
+       CASE WHEN prev_ym = ym - 1 THEN prev_total END AS prev_total_liq,
+       CAST(CASE WHEN prev_ym = ym - 1 THEN total_liq - prev_total END AS DECIMAL(38,2)) AS change_liq
+FROM w
+"""

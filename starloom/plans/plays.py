@@ -525,3 +525,24 @@ def log_global_summary_job(spark, root):
 
 def song_key_upsert_last_job(spark, root):
     return song_key_upsert_last(_catalog(spark, root))
+
+
+def session_summary(log: DataFrame) -> DataFrame:
+    """Per (user, session): events, plays, distinct artists played, first and last event
+    time (UTC) and the session's span in seconds. Guests ('' user id) get a NULL user_id."""
+    plays_only = F.when(is_play(), F.col("artist"))
+    out = log.groupBy("userId", "sessionId").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_play()).alias("plays"),
+        F.count_distinct(plays_only).alias("distinct_artists"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+    )
+    return out.select(
+        user_id().alias("user_id"), F.col("sessionId").alias("session_id"), "events", "plays", "distinct_artists",
+        from_epoch_ms("_first").alias("first_event"), from_epoch_ms("_last").alias("last_event"),
+        ((F.col("_last") - F.col("_first")) / 1000.0).alias("span_seconds"),
+    )
+
+
+def session_summary_job(spark, root):
+    return session_summary(_log(spark, root))

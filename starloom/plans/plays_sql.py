@@ -162,3 +162,11 @@ SELECT artist_name, arg_max_null(year, (year, title, song_id)) AS year, arg_max_
        arg_max_null(song_id, (year, title, song_id)) AS song_id, arg_max_null(duration, (year, title, song_id)) AS duration
 FROM song_files GROUP BY artist_name
 """
+
+SESSION_SUMMARY_SQL = """
+SELECT TRY_CAST(userId AS BIGINT) AS user_id, sessionId AS session_id, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT CASE WHEN page = 'NextSong' THEN artist END) AS distinct_artists,
+       epoch_ms(MIN(ts)) AS first_event, epoch_ms(MAX(ts)) AS last_event, (MAX(ts) - MIN(ts)) / 1000.0 AS span_seconds
+FROM play_log GROUP BY userId, sessionId
+"""

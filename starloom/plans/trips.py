@@ -77,6 +77,17 @@ def station_traffic(trips: DataFrame) -> DataFrame:
     return long.groupBy("station_id").agg(F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals"))
 
 
+def station_hourly_departures(trips: DataFrame) -> DataFrame:
+    """Departures per station and hour of day (of start_time), with the hour's share of
+    the station's departures. The share's denominator is a per-station aggregate
+    joined back, so no window holds a busy station's trips."""
+    per_hour = trips.groupBy(F.col("from_station_id").alias("station_id"), F.hour("start_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("departures"))
+    totals = per_hour.groupBy("station_id").agg(F.sum("departures").alias("_total"))
+    return per_hour.join(totals, "station_id").select(
+        "station_id", "hour", "departures", (F.col("departures") / F.col("_total")).cast("double").alias("share"))
+
+
 def stage_trips(trips: DataFrame, months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Trips whose start month is among ``months`` ((year, month) pairs); all when None."""
     if months is None:
@@ -129,5 +140,9 @@ def station_traffic_job(spark, root):
     return station_traffic(_trips(spark, root))
 
 
+def station_hourly_departures_job(spark, root):
+    return station_hourly_departures(_trips(spark, root))
+
+
 def trips_warehouse_load_job(spark, root, months=None):
     return run_trips_etl(spark, _trips(spark, root), read_table(spark, root, "bike_stations"), scratch_path(spark, "trips-warehouse"), months)

@@ -28,3 +28,9 @@ SELECT station_id, SUM(d) AS departures, SUM(a) AS arrivals FROM e GROUP BY stat
 """
 
 TRIPS_WAREHOUSE_LOAD_SQL = BIKE_DURATION_STATS_SQL
+
+STATION_HOURLY_DEPARTURES_SQL = """
+WITH h AS (SELECT from_station_id AS station_id, CAST(hour(start_time) AS INT) AS hour, COUNT(*) AS departures
+           FROM bike_trips GROUP BY 1, 2)
+SELECT station_id, hour, departures, departures / SUM(departures) OVER (PARTITION BY station_id) AS share FROM h
+"""

@@ -15,6 +15,7 @@ CASES = [
     (expenses.top_expenses_job, expenses_sql.TOP_EXPENSES_SQL, True),
     (expenses.expense_type_totals_job, expenses_sql.EXPENSE_TYPE_TOTALS_SQL, False),
     (expenses.mean_expense_by_job, expenses_sql.MEAN_EXPENSE_BY_SQL, False),
+    (expenses.expense_monthly_trend_job, expenses_sql.EXPENSE_MONTHLY_TREND_SQL, False),
     (expenses.expenses_warehouse_load_job, expenses_sql.FACT_EXPENSES_SQL, False),
     (expenses.expenses_year_reload_job, expenses_sql.FACT_EXPENSES_SQL, False),
 ]

@@ -29,6 +29,7 @@ CASES = [
     (plays.plays_by_user_session_job, plays_sql.PLAYS_BY_USER_SESSION_SQL, False),
     (plays.listeners_by_song_job, plays_sql.LISTENERS_BY_SONG_SQL, False),
     (plays.song_key_upsert_last_job, plays_sql.SONG_KEY_UPSERT_LAST_SQL, False),
+    (plays.session_summary_job, plays_sql.SESSION_SUMMARY_SQL, False),
 ]
 
 
