@@ -326,7 +326,7 @@ def consolidate_daily_files(log: DataFrame, out: str, partitions: int | None = N
 
 def split_bad_records(log: DataFrame, out: str) -> DataFrame:
     """Set aside rows whose ts or userId is not all digits; write kept and set-aside
-    rows in one pass (partitioned by the verdict) and count each check while writing."""
+    rows in one pass (partitioned by the outcome) and count each check while writing."""
     ts_bad = ~F.coalesce(F.col("ts").cast("string").rlike("^[0-9]+$"), F.lit(False))
     user_bad = ~F.coalesce(F.col("userId").rlike("^[0-9]+$"), F.lit(False))
     obs = Observation("bad_records")

@@ -114,8 +114,13 @@ def dim_store(shop: Shop, as_of=None) -> DataFrame:
     return stamp_validity(stores.select(F.col("store_id").cast("bigint").alias("store_key"), "city", "country"), as_of)
 
 
-def fact_sales(shop: Shop) -> DataFrame:
-    """One row per payment whose customer, film and store exist, keyed densely from 1."""
+def fact_sales(shop: Shop, dense_keys: bool = False) -> DataFrame:
+    """One row per payment whose customer, film and store exist.
+
+    ``sales_key`` is unique; by default it is Spark's per-partition id (no extra
+    shuffle, fixed once the fact is written). ``dense_keys`` numbers the rows
+    1..n instead, at the cost of a range shuffle and a checkpoint.
+    """
     p = shop.payment
     p = p.join(shop.customer.select("customer_id"), "customer_id", "left_semi")
     p = p.join(shop.film.select("film_id"), "film_id", "left_semi")
@@ -125,7 +130,10 @@ def fact_sales(shop: Shop) -> DataFrame:
         F.col("film_id").cast("bigint").alias("movie_key"), F.col("store_id").cast("bigint").alias("store_key"),
         F.col("amount").cast("decimal(18,2)").alias("sales_amount"),
     )
-    keyed = assign_surrogate_keys(rows, ["date_key", "customer_key", "movie_key", "store_key", "sales_amount"], "sales_key", start=1)
+    if dense_keys:
+        keyed = assign_surrogate_keys(rows, ["date_key", "customer_key", "movie_key", "store_key", "sales_amount"], "sales_key", start=1)
+    else:
+        keyed = rows.withColumn("sales_key", F.monotonically_increasing_id() + 1)
     return keyed.select("sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount")
 
 

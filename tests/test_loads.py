@@ -208,3 +208,18 @@ def test_fact_expenses_skips_loaded_lines_but_adds_new_instalments(spark, tmp_pa
     assert sorted(r["expenseId"] for r in fact) == [1, 2, 3]
     row = [r for r in fact if r["documentId"] == 2][0]
     assert row["deputyId"] == -1 and row["expenseType"] == "Combustíveis" and row["providerDocumentId"] == "12345678000190"
+
+
+def test_consolidated_csv_parts_concatenate_to_one_file(spark, tmp_path):
+    import csv
+    import glob
+    import io
+    log = spark.createDataFrame(log_rows(), LOG_DDL)
+    out = str(tmp_path / "csv")
+    rows = L.consolidate_daily_files(log, out, partitions=3).collect()
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(out + "/part-*")))
+    records = list(csv.reader(io.StringIO(text)))
+    assert records[0] == L.CONSOLIDATED_COLUMNS
+    assert len(records) - 1 == len(rows) == 5
+    assert [r[9] for r in records[1:]] == [r["song"] for r in rows]
+    assert text.splitlines()[1].startswith('"Band","Ann"')
