@@ -54,8 +54,8 @@ def _geo(shop: Shop, with_country: bool = True, how: str = "inner") -> DataFrame
     """
     geo = shop.city.select("city_id", "city", "country_id")
     if with_country:
-        country = bounded_broadcast(shop.country.select("country_id", "country"), GEOGRAPHY_BROADCAST_ROWS)
-        geo = geo.join(country, "country_id", how)
+        # The joined list is size-checked once below; the country side is left to the planner.
+        geo = geo.join(shop.country.select("country_id", "country"), "country_id", how)
     else:
         geo = geo.withColumn("country", F.lit(None).cast("string"))
     return bounded_broadcast(geo.select("city_id", "city", "country"), GEOGRAPHY_BROADCAST_ROWS)

@@ -59,12 +59,17 @@ def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/parsed=false").select("value")
 
 
-def top_requests(parsed: DataFrame, k: int = 10) -> DataFrame:
-    """The k most frequent hosts and the k most frequent endpoints (ties by value)."""
+def top_requests(parsed: DataFrame, k: int = 10, by: tuple[str, ...] = ("host", "endpoint")) -> DataFrame:
+    """The k most frequent values of each ``by`` column (ties by value).
+
+    Every line is counted once per column in one long-form aggregation, so the
+    log is scanned and parsed once; each top-k then reads that shared aggregate.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("by"), F.col(c).alias("value")) for c in by])
+    counts = parsed.select(F.inline(pairs)).groupBy("by", "value").agg(F.count(F.lit(1)).alias("requests"))
     out = None
-    for by in ("host", "endpoint"):
-        counts = parsed.groupBy(F.col(by).alias("value")).agg(F.count(F.lit(1)).alias("requests"))
-        top = counts.orderBy(F.col("requests").desc(), F.col("value").asc()).limit(k).select(F.lit(by).alias("by"), "value", "requests")
+    for c in by:
+        top = counts.filter(F.col("by") == c).orderBy(F.col("requests").desc(), F.col("value").asc()).limit(k)
         out = top if out is None else out.unionByName(top)
     return out
 
