@@ -44,8 +44,9 @@ def read_event_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def type_events(raw: DataFrame) -> DataFrame:
-    """Raw event text to the typed log shape (``userId`` stays text)."""
-    return raw.select(*[F.col(k).try_cast(EVENT_TYPES[k]).alias(k) if k in EVENT_TYPES else F.col(k) for k in EVENT_KEYS])
+    """Raw event text to the typed log shape (``userId`` stays text); other columns pass through."""
+    typed = [F.col(k).try_cast(EVENT_TYPES[k]).alias(k) if k in EVENT_TYPES else F.col(k) for k in EVENT_KEYS]
+    return raw.select(*typed, *[c for c in raw.columns if c not in EVENT_KEYS])
 
 
 def staged_events(raw: DataFrame) -> DataFrame:
@@ -422,3 +423,33 @@ def split_bad_json(spark: SparkSession, path: str, schema: str, digit_cols: Sequ
     flagged.write.mode("overwrite").partitionBy("set_aside").parquet(out)
     counts = obs.get
     return spark.createDataFrame([(k, int(counts[k])) for k in ["unparsable", "not_digits", "kept"]], "check string, rows bigint")
+
+
+VARIANTS = ("lookup", "incremental", "lake", "hashed")
+
+
+def run_plays_etl(spark: SparkSession, song_path: str, log_path: str, out: str, variant: str = "lake",
+                  period: tuple[int, int] | None = None) -> DataFrame:
+    """Raw JSON song files and event log in, the play star out, for one loader variant.
+
+    Both inputs are read with declared schemas (the log as text under its source
+    key names, then typed). ``period`` (year, month) is required by the hashed
+    variant and ignored by the others. Returns the fact table as stored.
+    """
+    if variant not in VARIANTS:
+        raise ValueError(f"unknown variant {variant!r}; use one of {VARIANTS}")
+    from starloom.session import use_utc
+    use_utc(spark)
+    songs = read_song_files(spark, song_path)
+    raw = read_json_tree(spark, log_path, all_text_schema([*EVENT_KEYS, "file_date"]))
+    if variant == "incremental":
+        fact, _counts = run_incremental_load(spark, raw.drop("file_date"), songs, out)
+        return fact
+    log = type_events(raw).withColumn("file_date", F.col("file_date").cast("date"))
+    if variant == "lookup":
+        return run_lookup_load(spark, log, songs, out)
+    if variant == "lake":
+        return run_lake_load(spark, log, songs, out)
+    if period is None:
+        raise ValueError("the hashed variant loads one period: pass period=(year, month)")
+    return run_hashed_period_load(spark, log, songs, out, period[0], period[1])

@@ -223,3 +223,28 @@ def test_consolidated_csv_parts_concatenate_to_one_file(spark, tmp_path):
     assert len(records) - 1 == len(rows) == 5
     assert [r[9] for r in records[1:]] == [r["song"] for r in rows]
     assert text.splitlines()[1].startswith('"Band","Ann"')
+
+
+def test_plays_etl_from_json_for_every_variant(spark, tmp_path):
+    songs_dir = tmp_path / "song_data" / "A" / "B"
+    songs_dir.mkdir(parents=True)
+    for i, row in enumerate(catalog(spark).collect()):
+        (songs_dir / f"song{i}.json").write_text(json.dumps(row.asDict()))
+    log_dir = tmp_path / "log_data" / "2024" / "11"
+    log_dir.mkdir(parents=True)
+    names = LOG_DDL.replace(",", "").split()[0::2]
+    with open(log_dir / "events.json", "w") as f:
+        for r in log_rows():
+            rec = dict(zip(names, r))
+            rec["file_date"] = rec["file_date"].isoformat()
+            rec["userId"] = str(rec["userId"])
+            f.write(json.dumps(rec) + "\n")
+    counts = {}
+    for variant in L.VARIANTS:
+        out = str(tmp_path / f"star_{variant}")
+        fact = L.run_plays_etl(spark, str(tmp_path / "song_data"), str(tmp_path / "log_data"), out, variant, period=(2024, 11))
+        counts[variant] = fact.count()
+    # lookup: every play once; incremental: each matched play per matching catalog row;
+    # lake: distinct matches on title and duration (the repeated song file collapses);
+    # hashed: November's file plays, multiplied per match, unmatched kept.
+    assert counts == {"lookup": 5, "incremental": 9, "lake": 6, "hashed": 5}
