@@ -195,11 +195,11 @@ def run_hashed_period_load(spark: SparkSession, log: DataFrame, catalog: DataFra
     period.write.mode("overwrite").parquet(f"{out}/staging_events/period={year:04d}-{month:02d}")
     staged = spark.read.parquet(f"{out}/staging_events/period={year:04d}-{month:02d}")
 
-    fact = P.hashed_facts(staged, catalog).withColumns({"period_year": F.lit(year), "period_month": F.lit(month)})
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period_year", "period_month").parquet(f"{out}/songplays"))
-    month_fact = spark.read.parquet(f"{out}/songplays").filter((F.col("period_year") == year) & (F.col("period_month") == month))
-    month_fact = month_fact.drop("period_year", "period_month")
+    # The period's partition folder is overwritten as a whole, so a reload replaces
+    # it even when the period now has fewer (or no) plays; other periods are untouched.
+    part = f"{out}/songplays/period_year={year}/period_month={month}"
+    P.hashed_facts(staged, catalog).write.mode("overwrite").parquet(part)
+    month_fact = spark.read.parquet(part)
 
     users = P.dim_users_by_level(staged).withColumnRenamed("user_id", "userid")
     songs = P.dim_songs(catalog).withColumnRenamed("song_id", "songid").withColumnRenamed("artist_id", "artistid")
@@ -229,6 +229,13 @@ def backfill_months(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
         facts = facts.filter(ym <= last[0] * 100 + last[1])
     (facts.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("year", "month").parquet(out))
+    if first is not None and last is not None:
+        # Months in range without new rows are replaced by an empty partition too.
+        written = {(r["year"], r["month"]) for r in facts.select("year", "month").distinct().collect()}
+        empty = facts.limit(0).drop("year", "month")
+        for y, m in _months(first, last):
+            if (y, m) not in written:
+                empty.write.mode("overwrite").parquet(f"{out}/year={y}/month={m}")
     table = spark.read.parquet(out)
     if first is not None:
         table = table.filter(ym >= first[0] * 100 + first[1])
@@ -238,6 +245,13 @@ def backfill_months(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
                         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
 
 
+def _months(first: tuple[int, int], last: tuple[int, int]):
+    y, m = first
+    while (y, m) <= tuple(last):
+        yield y, m
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+
+
 # --------------------------------------------------------------------------- users
 
 USERS_LATEST_DDL = ("user_id BIGINT, first_name STRING, last_name STRING, gender STRING, level STRING, "

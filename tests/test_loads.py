@@ -8,6 +8,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import expenses as X
@@ -63,6 +64,11 @@ def test_hashed_period_load_is_idempotent_and_keeps_other_months(spark, tmp_path
     again = L.run_hashed_period_load(spark, log, catalog(spark), out, 2024, 11)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, nov))
     assert spark.read.parquet(f"{out}/songplays").count() == 5 + 6
+    # A reload of a period that now has no plays replaces it, and the empty fact fails the run.
+    from starloom.operators.quality import CheckFailed
+    with pytest.raises(CheckFailed):
+        L.run_hashed_period_load(spark, log.filter("page <> 'NextSong' OR file_date >= '2024-12-01'"), catalog(spark), out, 2024, 11)
+    assert spark.read.parquet(f"{out}/songplays").count() == 6
     assert spark.read.parquet(f"{out}/time").groupBy("start_time").count().filter("count > 1").count() == 0
 
 
@@ -78,6 +84,10 @@ def test_backfill_replaces_only_its_months(spark, tmp_path):
     L.backfill_months(spark, log.filter("NOT (itemInSession = 1 AND sessionId = 1)"), catalog(spark), out, (2024, 11), (2024, 11))
     table = spark.read.parquet(out)
     assert table.filter("month = 11").count() == 3 + 3 and table.filter("month = 12").count() == 3
+    # Rebuilding December from a log without December plays empties that month.
+    L.backfill_months(spark, log.filter("userId <> ''"), catalog(spark), out, (2024, 12), (2024, 12))
+    table = spark.read.parquet(out)
+    assert table.filter("month = 12").count() == 0 and table.filter("month = 11").count() == 6
 
 
 def test_incremental_load_twice_changes_nothing(spark, tmp_path):
