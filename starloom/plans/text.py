@@ -134,10 +134,15 @@ def word_count(posts: DataFrame, col: str = "text") -> DataFrame:
 
 
 def proper_noun_counts(tags: DataFrame) -> DataFrame:
-    """Words tagged NNP or NNPS (surrounding punctuation removed), with how often each occurs."""
-    nouns = tags.filter(F.col("result").isin(*PROPER_NOUN_TAGS))
+    """Words tagged NNP or NNPS (surrounding punctuation removed), with how often each occurs.
+
+    The tag test is a conditional count rather than a filter: a filter on the tag
+    would be pushed into the tagging projection and evaluate the tagger twice per
+    token, while partial aggregation keeps the per-word shuffle small.
+    """
     word = F.regexp_replace(F.col("word"), PUNCT_EDGES, "")
-    return nouns.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    counts = tags.groupBy(word.alias("word")).agg(F.count_if(F.col("result").isin(*PROPER_NOUN_TAGS)).alias("count"))
+    return counts.filter(F.col("count") > 0)
 
 
 # --------------------------------------------------------------------------- jobs
