@@ -546,3 +546,25 @@ def session_summary(log: DataFrame) -> DataFrame:
 
 def session_summary_job(spark, root):
     return session_summary(_log(spark, root))
+
+
+def session_churn_signals(log: DataFrame) -> DataFrame:
+    """Per user: downgrade submissions, plays before and after the user's last downgrade
+    (at the same ts counts as before), and whether the user confirmed a cancellation.
+
+    The downgrade phase is the skew-safe running count; the per-user totals are
+    conditional counts with map-side combining, so a hot user is never one task.
+    """
+    phased = event_phase(log.select("userId", "ts", "page"), "userId", "ts", "page", "Submit Downgrade")
+    out = phased.groupBy("userId").agg(
+        F.count_if(F.col("page") == "Submit Downgrade").alias("downgrades"),
+        F.count_if(is_play() & (F.col("phase") > 0)).alias("plays_before_last_downgrade"),
+        F.count_if(is_play() & (F.col("phase") == 0)).alias("plays_after_last_downgrade"),
+        F.max(F.col("page") == "Cancellation Confirmation").alias("cancelled"),
+    )
+    return out.select(F.col("userId").alias("user_id"), "downgrades", "plays_before_last_downgrade",
+                      "plays_after_last_downgrade", "cancelled")
+
+
+def session_churn_signals_job(spark, root):
+    return session_churn_signals(_log(spark, root))

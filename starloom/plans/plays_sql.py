@@ -170,3 +170,16 @@ SELECT TRY_CAST(userId AS BIGINT) AS user_id, sessionId AS session_id, COUNT(*)
        epoch_ms(MIN(ts)) AS first_event, epoch_ms(MAX(ts)) AS last_event, (MAX(ts) - MIN(ts)) / 1000.0 AS span_seconds
 FROM play_log GROUP BY userId, sessionId
 """
+
+SESSION_CHURN_SIGNALS_SQL = """
+WITH p AS (
+  SELECT userId, page,
+         SUM(CASE WHEN page = 'Submit Downgrade' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY userId ORDER BY ts DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase
+  FROM play_log)
+SELECT userId AS user_id, COUNT(*) FILTER (WHERE page = 'Submit Downgrade') AS downgrades,
+       COUNT(*) FILTER (WHERE page = 'NextSong' AND phase > 0) AS plays_before_last_downgrade,
+       COUNT(*) FILTER (WHERE page = 'NextSong' AND phase = 0) AS plays_after_last_downgrade,
+       BOOL_OR(page = 'Cancellation Confirmation') AS cancelled
+FROM p GROUP BY userId
+"""

@@ -30,6 +30,7 @@ CASES = [
     (plays.listeners_by_song_job, plays_sql.LISTENERS_BY_SONG_SQL, False),
     (plays.song_key_upsert_last_job, plays_sql.SONG_KEY_UPSERT_LAST_SQL, False),
     (plays.session_summary_job, plays_sql.SESSION_SUMMARY_SQL, False),
+    (plays.session_churn_signals_job, plays_sql.SESSION_CHURN_SIGNALS_SQL, False),
 ]
 
 
