@@ -79,6 +79,18 @@ def largest_responses(parsed: DataFrame, k: int = 10) -> DataFrame:
     return parsed.orderBy(F.col("content_size").desc_nulls_last(), "endpoint", "host").limit(k).select("endpoint", "host", "content_size")
 
 
+def status_summary(parsed: DataFrame) -> DataFrame:
+    """Requests and bytes per (UTC hour of event_time, response code), with the code's
+    share of that hour's requests. The share's denominator is a per-hour aggregate
+    joined back, so no window holds an hour's lines."""
+    hour = F.date_trunc("hour", F.col("event_time")).alias("hour")
+    cells = parsed.groupBy(hour, "response_code").agg(F.count(F.lit(1)).alias("requests"),
+                                                      F.sum(F.coalesce("content_size", F.lit(0))).cast("bigint").alias("bytes"))
+    totals = cells.groupBy("hour").agg(F.sum("requests").alias("_total"))
+    joined = cells.join(totals, cells["hour"].eqNullSafe(totals["hour"])).drop(totals["hour"])
+    return joined.select("hour", "response_code", "requests", "bytes", (F.col("requests") / F.col("_total")).cast("double").alias("share"))
+
+
 # --------------------------------------------------------------------------- jobs
 
 def _lines(spark, root):
@@ -95,5 +107,9 @@ def top_requests_job(spark, root):
     return top_requests(parsed_lines(_lines(spark, root)))
 
 
+def access_log_status_summary_job(spark, root):
+    return status_summary(parsed_lines(_lines(spark, root)))
+
+
 def largest_responses_job(spark, root):
     return largest_responses(parsed_lines(_lines(spark, root)))

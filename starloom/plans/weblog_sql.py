@@ -29,3 +29,10 @@ SELECT * FROM h UNION ALL SELECT * FROM e
 LARGEST_RESPONSES_SQL = _PARSED + """
 SELECT endpoint, host, content_size FROM parsed ORDER BY content_size DESC NULLS LAST, endpoint, host LIMIT 10
 """
+
+ACCESS_LOG_STATUS_SUMMARY_SQL = _PARSED + """
+, c AS (SELECT date_trunc('hour', event_time) AS hour, response_code, COUNT(*) AS requests,
+               CAST(SUM(COALESCE(content_size, 0)) AS BIGINT) AS bytes
+        FROM parsed GROUP BY 1, 2)
+SELECT hour, response_code, requests, bytes, requests / SUM(requests) OVER (PARTITION BY hour) AS share FROM c
+"""

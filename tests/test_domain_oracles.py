@@ -15,6 +15,7 @@ CASES = [
     (weblog.access_log_parse_job, weblog_sql.ACCESS_LOG_PARSE_SQL, False),
     (weblog.top_requests_job, weblog_sql.TOP_REQUESTS_SQL, False),
     (weblog.largest_responses_job, weblog_sql.LARGEST_RESPONSES_SQL, True),
+    (weblog.access_log_status_summary_job, weblog_sql.ACCESS_LOG_STATUS_SUMMARY_SQL, False),
     (audits.table_row_counts_job, audits_sql.TABLE_ROW_COUNTS_SQL, False),
     (audits.quality_has_rows_job, audits_sql.QUALITY_HAS_ROWS_SQL, False),
     (audits.quality_duplicate_groups_job, audits_sql.QUALITY_DUPLICATE_GROUPS_SQL, False),
