@@ -239,6 +239,18 @@ def expense_monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
+def deputy_spending_outliers(fact: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Months in which a deputy's net spending exceeds ``factor`` times that deputy's
+    median month. The median is exact and runs over the monthly aggregate, at most
+    one row per calendar month per deputy, never over raw lines."""
+    monthly = fact.groupBy("deputyId", "year", "month").agg(F.sum("liqValue").cast("decimal(38,2)").alias("total_liq"))
+    medians = monthly.groupBy("deputyId").agg(F.median(F.col("total_liq").cast("double")).alias("median_liq"))
+    joined = monthly.join(medians, "deputyId")
+    ratio = F.col("total_liq").cast("double") / F.col("median_liq")
+    return joined.filter((F.col("median_liq") > 0) & (ratio > factor)).select(
+        "deputyId", "year", "month", "total_liq", "median_liq", ratio.alias("ratio"))
+
+
 def row_count_reconcile(expense_rows: DataFrame, exact: bool = False) -> DataFrame:
     """Staged lines (distinct over all columns) against the fact built from them."""
     staging = expense_rows.distinct()
@@ -396,6 +408,10 @@ def expense_monthly_trend_job(spark, root):
     return expense_monthly_trend(fact_expenses(_t(spark, root, "expense_rows")))
 
 
+def deputy_spending_outliers_job(spark, root, factor: float = 3.0):
+    return deputy_spending_outliers(fact_expenses(_t(spark, root, "expense_rows")), factor)
+
+
 def quality_row_count_reconcile_job(spark, root, exact: bool = False):
     return Q.require(row_count_reconcile(_t(spark, root, "expense_rows"), exact))
 
