@@ -251,6 +251,22 @@ def deputy_spending_outliers(fact: DataFrame, factor: float = 3.0) -> DataFrame:
         "deputyId", "year", "month", "total_liq", "median_liq", ratio.alias("ratio"))
 
 
+def provider_concentration(fact: DataFrame, k: int = 3) -> DataFrame:
+    """Per expense type: net spending, number of providers, and the share going to the
+    k largest providers (ties by provider name). The ranking window runs over the
+    (type, provider) aggregate, one row per provider, never over raw lines."""
+    per_provider = fact.groupBy("expenseType", "provider").agg(F.sum("liqValue").alias("_liq"))
+    rank = F.row_number().over(Window.partitionBy("expenseType").orderBy(F.col("_liq").desc(), F.col("provider").asc_nulls_first()))
+    ranked = per_provider.withColumn("_rank", rank)
+    out = ranked.groupBy("expenseType").agg(
+        F.sum("_liq").cast("decimal(38,2)").alias("total_liq"),
+        F.count(F.lit(1)).alias("providers"),
+        F.sum(F.when(F.col("_rank") <= k, F.col("_liq"))).cast("decimal(38,2)").alias("top_liq"),
+    )
+    share = F.col("top_liq").cast("double") / F.col("total_liq").cast("double")
+    return out.withColumn("top_share", F.when(F.col("total_liq") != 0, share))
+
+
 def row_count_reconcile(expense_rows: DataFrame, exact: bool = False) -> DataFrame:
     """Staged lines (distinct over all columns) against the fact built from them."""
     staging = expense_rows.distinct()
@@ -412,6 +428,10 @@ def deputy_spending_outliers_job(spark, root, factor: float = 3.0):
     return deputy_spending_outliers(fact_expenses(_t(spark, root, "expense_rows")), factor)
 
 
+def provider_concentration_job(spark, root, k: int = 3):
+    return provider_concentration(fact_expenses(_t(spark, root, "expense_rows")), k)
+
+
 def quality_row_count_reconcile_job(spark, root, exact: bool = False):
     return Q.require(row_count_reconcile(_t(spark, root, "expense_rows"), exact))
 

@@ -118,3 +118,12 @@ SELECT m.deputyId, m.year, m.month, m.total_liq, d.median_liq, CAST(m.total_liq
 FROM m JOIN d ON m.deputyId = d.deputyId
 WHERE d.median_liq > 0 AND CAST(m.total_liq AS DOUBLE) / d.median_liq > 3.0
 """
+
+PROVIDER_CONCENTRATION_SQL = f"""
+WITH p AS (SELECT expenseType, provider, SUM(liqValue) AS liq FROM ({FACT_EXPENSES_SQL}) GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY expenseType ORDER BY liq DESC, provider ASC NULLS FIRST) AS rk FROM p),
+t AS (SELECT expenseType, CAST(SUM(liq) AS DECIMAL(38,2)) AS total_liq, COUNT(*) AS providers,
+             CAST(SUM(liq) FILTER (WHERE rk <= 3) AS DECIMAL(38,2)) AS top_liq
+      FROM r GROUP BY 1)
+SELECT *, CASE WHEN total_liq <> 0 THEN CAST(top_liq AS DOUBLE) / CAST(total_liq AS DOUBLE) END AS top_share FROM t
+"""

@@ -17,6 +17,7 @@ CASES = [
     (expenses.mean_expense_by_job, expenses_sql.MEAN_EXPENSE_BY_SQL, False),
     (expenses.expense_monthly_trend_job, expenses_sql.EXPENSE_MONTHLY_TREND_SQL, False),
     (expenses.deputy_spending_outliers_job, expenses_sql.DEPUTY_SPENDING_OUTLIERS_SQL, False),
+    (expenses.provider_concentration_job, expenses_sql.PROVIDER_CONCENTRATION_SQL, False),
     (expenses.expenses_warehouse_load_job, expenses_sql.FACT_EXPENSES_SQL, False),
     (expenses.expenses_year_reload_job, expenses_sql.FACT_EXPENSES_SQL, False),
 ]
