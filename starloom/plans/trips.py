@@ -88,6 +88,18 @@ def station_hourly_departures(trips: DataFrame) -> DataFrame:
         "station_id", "hour", "departures", (F.col("departures") / F.col("_total")).cast("double").alias("share"))
 
 
+def trip_duration_percentiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per user type and start month: trips, and the median and 90th-percentile trip
+    duration. A user type can hold a third of all trips, so exact percentiles (which
+    gather a group's values) are replaced by ``percentile_approx``, whose state is
+    bounded and merges map-side; its rank error is at most 1 / ``accuracy``."""
+    start = F.col("start_time")
+    q = F.percentile_approx("tripduration", [0.5, 0.9], accuracy)
+    out = trips.groupBy("usertype", F.year(start).alias("year"), F.month(start).alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"), q.alias("_q"))
+    return out.select("usertype", "year", "month", "trips", F.col("_q")[0].alias("median_duration"), F.col("_q")[1].alias("p90_duration"))
+
+
 def stage_trips(trips: DataFrame, months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Trips whose start month is among ``months`` ((year, month) pairs); all when None."""
     if months is None:
@@ -144,5 +156,9 @@ def station_hourly_departures_job(spark, root):
     return station_hourly_departures(_trips(spark, root))
 
 
+def trip_duration_percentiles_job(spark, root):
+    return trip_duration_percentiles(_trips(spark, root))
+
+
 def trips_warehouse_load_job(spark, root, months=None):
     return run_trips_etl(spark, _trips(spark, root), read_table(spark, root, "bike_stations"), scratch_path(spark, "trips-warehouse"), months)

@@ -36,3 +36,26 @@ def test_sampled_key_skew_within_bound(spark, seed):
         first, second = counts[0]["count"] / total, (counts[1]["count"] / total if len(counts) > 1 else 0.0)
         if first - second > 4 / math.sqrt(s_rows) + 0.01:
             assert r["top_value"] == counts[0]["v"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trip_duration_percentiles_within_rank_error(spark, folder):
+    import bisect
+    from starloom.plans import trips
+    root = data_dir(folder)
+    got = {(r["usertype"], r["year"], r["month"]): r for r in trips.trip_duration_percentiles_job(spark, root).collect()}
+    raw = read_table(spark, root, "bike_trips").select("usertype", F.year("start_time").alias("y"), F.month("start_time").alias("m"),
+                                                       "tripduration").collect()
+    groups = {}
+    for r in raw:
+        groups.setdefault((r["usertype"], r["y"], r["m"]), []).append(r["tripduration"])
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["trips"] == n
+        for q, col in [(0.5, "median_duration"), (0.9, "p90_duration")]:
+            v = got[key][col]
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert lo < hi, "the estimate is one of the values"
+            assert lo / n - 0.01 <= q <= hi / n + 0.01
