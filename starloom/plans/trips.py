@@ -77,6 +77,19 @@ def station_traffic(trips: DataFrame) -> DataFrame:
     return long.groupBy("station_id").agg(F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals"))
 
 
+def station_rebalancing_needs(trips: DataFrame) -> DataFrame:
+    """Per station and day: departures (by start day), arrivals (by end day) and the net
+    outflow, the number of bikes to bring in to end the day level. Both trip ends
+    go through one aggregation."""
+    ends = F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), F.to_date("start_time").alias("day"), F.lit(1).alias("d"), F.lit(0).alias("a")),
+        F.struct(F.col("to_station_id").alias("station_id"), F.to_date("end_time").alias("day"), F.lit(0).alias("d"), F.lit(1).alias("a")),
+    )
+    out = trips.select(F.inline(ends)).groupBy("station_id", "day").agg(
+        F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals"))
+    return out.withColumn("net_outflow", F.col("departures") - F.col("arrivals"))
+
+
 def station_hourly_departures(trips: DataFrame) -> DataFrame:
     """Departures per station and hour of day (of start_time), with the hour's share of
     the station's departures. The share's denominator is a per-station aggregate
@@ -160,5 +173,9 @@ def trip_duration_percentiles_job(spark, root):
     return trip_duration_percentiles(_trips(spark, root))
 
 
+def station_rebalancing_needs_job(spark, root):
+    return station_rebalancing_needs(_trips(spark, root))
+
+
 def trips_warehouse_load_job(spark, root, months=None):
     return run_trips_etl(spark, _trips(spark, root), read_table(spark, root, "bike_stations"), scratch_path(spark, "trips-warehouse"), months)

@@ -34,3 +34,10 @@ WITH h AS (SELECT from_station_id AS station_id, CAST(hour(start_time) AS INT) A
            FROM bike_trips GROUP BY 1, 2)
 SELECT station_id, hour, departures, departures / SUM(departures) OVER (PARTITION BY station_id) AS share FROM h
 """
+
+STATION_REBALANCING_NEEDS_SQL = """
+WITH e AS (
+  SELECT from_station_id AS station_id, CAST(start_time AS DATE) AS day, 1 AS d, 0 AS a FROM bike_trips
+  UNION ALL SELECT to_station_id, CAST(end_time AS DATE), 0, 1 FROM bike_trips)
+SELECT station_id, day, SUM(d) AS departures, SUM(a) AS arrivals, SUM(d) - SUM(a) AS net_outflow FROM e GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ CASES = [
     (trips.fleet_counts_job, trips_sql.FLEET_COUNTS_SQL, False),
     (trips.station_traffic_job, trips_sql.STATION_TRAFFIC_SQL, False),
     (trips.station_hourly_departures_job, trips_sql.STATION_HOURLY_DEPARTURES_SQL, False),
+    (trips.station_rebalancing_needs_job, trips_sql.STATION_REBALANCING_NEEDS_SQL, False),
     (trips.trips_warehouse_load_job, trips_sql.TRIPS_WAREHOUSE_LOAD_SQL, False),
     (weblog.access_log_parse_job, weblog_sql.ACCESS_LOG_PARSE_SQL, False),
     (weblog.top_requests_job, weblog_sql.TOP_REQUESTS_SQL, False),
