@@ -394,6 +394,20 @@ def late_arrival_report(log: DataFrame) -> DataFrame:
     )
 
 
+def late_event_impact(log: DataFrame, windows=(0, 1, 2, 3)) -> DataFrame:
+    """Per UTC event day of plays: plays, distinct known users, and for each reload
+    window of w days the plays whose daily file arrived later than day + w, which a
+    reload of that width would miss. Conditional counts in one aggregation."""
+    day = F.to_date(from_epoch_ms("ts"))
+    plays = log.filter(is_play()).select(day.alias("event_day"), "file_date", "userId")
+    lag = F.datediff(F.col("file_date"), F.col("event_day"))
+    return plays.groupBy("event_day").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("users"),
+        *[F.count_if(lag > w).alias(f"missed_{w}d") for w in windows],
+    )
+
+
 def log_global_summary(log: DataFrame) -> DataFrame:
     return log.agg(
         F.sum("length").alias("total_length"),
@@ -519,6 +533,10 @@ def late_arrival_report_job(spark, root):
     return late_arrival_report(_log(spark, root))
 
 
+def late_event_impact_job(spark, root):
+    return late_event_impact(_log(spark, root))
+
+
 def log_global_summary_job(spark, root):
     return log_global_summary(_log(spark, root))
 

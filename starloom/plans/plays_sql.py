@@ -183,3 +183,13 @@ SELECT userId AS user_id, COUNT(*) FILTER (WHERE page = 'Submit Downgrade') AS d
        BOOL_OR(page = 'Cancellation Confirmation') AS cancelled
 FROM p GROUP BY userId
 """
+
+LATE_EVENT_IMPACT_SQL = """
+WITH p AS (SELECT CAST(epoch_ms(ts) AS DATE) AS event_day, file_date, userId FROM play_log WHERE page = 'NextSong')
+SELECT event_day, COUNT(*) AS plays, COUNT(DISTINCT CASE WHEN userId <> '' THEN userId END) AS users,
+       COUNT(*) FILTER (WHERE date_diff('day', event_day, file_date) > 0) AS missed_0d,
+       COUNT(*) FILTER (WHERE date_diff('day', event_day, file_date) > 1) AS missed_1d,
+       COUNT(*) FILTER (WHERE date_diff('day', event_day, file_date) > 2) AS missed_2d,
+       COUNT(*) FILTER (WHERE date_diff('day', event_day, file_date) > 3) AS missed_3d
+FROM p GROUP BY event_day
+"""

@@ -31,6 +31,7 @@ CASES = [
     (plays.song_key_upsert_last_job, plays_sql.SONG_KEY_UPSERT_LAST_SQL, False),
     (plays.session_summary_job, plays_sql.SESSION_SUMMARY_SQL, False),
     (plays.session_churn_signals_job, plays_sql.SESSION_CHURN_SIGNALS_SQL, False),
+    (plays.late_event_impact_job, plays_sql.LATE_EVENT_IMPACT_SQL, False),
 ]
 
 
