@@ -408,6 +408,22 @@ def late_event_impact(log: DataFrame, windows=(0, 1, 2, 3)) -> DataFrame:
     )
 
 
+def user_retention_cohorts(log: DataFrame) -> DataFrame:
+    """Per registration month (UTC) and month of activity: the cohort's size (known users
+    registered that month), the users with a play that month, and their share.
+    Users are deduplicated per (cohort, month) before counting, map-side first."""
+    reg = from_epoch_ms(F.col("registration").cast("bigint"))
+    start = from_epoch_ms("ts")
+    users = log.filter(known_user() & F.col("registration").isNotNull()).select(
+        "userId", F.date_trunc("month", reg).cast("date").alias("cohort_month"), is_play().alias("_play"),
+        F.date_trunc("month", start).cast("date").alias("activity_month"))
+    size = users.groupBy("cohort_month").agg(F.count_distinct("userId").alias("cohort_users"))
+    active = users.filter("_play").groupBy("cohort_month", "activity_month").agg(F.count_distinct("userId").alias("active_users"))
+    out = active.join(size, "cohort_month")
+    return out.select("cohort_month", "activity_month", "cohort_users", "active_users",
+                      (F.col("active_users") / F.col("cohort_users")).cast("double").alias("share"))
+
+
 def log_global_summary(log: DataFrame) -> DataFrame:
     return log.agg(
         F.sum("length").alias("total_length"),
@@ -537,6 +553,10 @@ def late_event_impact_job(spark, root):
     return late_event_impact(_log(spark, root))
 
 
+def user_retention_cohorts_job(spark, root):
+    return user_retention_cohorts(_log(spark, root))
+
+
 def log_global_summary_job(spark, root):
     return log_global_summary(_log(spark, root))
 

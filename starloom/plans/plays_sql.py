@@ -193,3 +193,14 @@ SELECT event_day, COUNT(*) AS plays, COUNT(DISTINCT CASE WHEN userId <> '' THEN
        COUNT(*) FILTER (WHERE date_diff('day', event_day, file_date) > 3) AS missed_3d
 FROM p GROUP BY event_day
 """
+
+USER_RETENTION_COHORTS_SQL = """
+WITH u AS (
+  SELECT userId, CAST(date_trunc('month', epoch_ms(CAST(registration AS BIGINT))) AS DATE) AS cohort_month,
+         page = 'NextSong' AS play, CAST(date_trunc('month', epoch_ms(ts)) AS DATE) AS activity_month
+  FROM play_log WHERE userId <> '' AND registration IS NOT NULL),
+s AS (SELECT cohort_month, COUNT(DISTINCT userId) AS cohort_users FROM u GROUP BY 1),
+a AS (SELECT cohort_month, activity_month, COUNT(DISTINCT userId) AS active_users FROM u WHERE play GROUP BY 1, 2)
+SELECT a.cohort_month, a.activity_month, s.cohort_users, a.active_users, a.active_users / s.cohort_users AS share
+FROM a JOIN s ON a.cohort_month = s.cohort_month
+"""

@@ -32,6 +32,7 @@ CASES = [
     (plays.session_summary_job, plays_sql.SESSION_SUMMARY_SQL, False),
     (plays.session_churn_signals_job, plays_sql.SESSION_CHURN_SIGNALS_SQL, False),
     (plays.late_event_impact_job, plays_sql.LATE_EVENT_IMPACT_SQL, False),
+    (plays.user_retention_cohorts_job, plays_sql.USER_RETENTION_COHORTS_SQL, False),
 ]
 
 
