@@ -424,6 +424,18 @@ def user_retention_cohorts(log: DataFrame) -> DataFrame:
                       (F.col("active_users") / F.col("cohort_users")).cast("double").alias("share"))
 
 
+def artist_reach(log: DataFrame) -> DataFrame:
+    """Per artist: plays, distinct known listeners, plays per listener and the share of
+    the artist's plays that come from its most active listener (an aggregate over the
+    per-(artist, listener) counts, so a hot listener is combined map-side)."""
+    per_user = log.filter(is_play() & known_user() & F.col("artist").isNotNull()).groupBy("artist", "userId").agg(
+        F.count(F.lit(1)).alias("_n"))
+    out = per_user.groupBy("artist").agg(F.sum("_n").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("listeners"),
+                                         F.max("_n").alias("_top"))
+    return out.select("artist", "plays", "listeners", (F.col("plays") / F.col("listeners")).cast("double").alias("plays_per_listener"),
+                      (F.col("_top") / F.col("plays")).cast("double").alias("top_listener_share"))
+
+
 def log_global_summary(log: DataFrame) -> DataFrame:
     return log.agg(
         F.sum("length").alias("total_length"),
@@ -557,6 +569,10 @@ def user_retention_cohorts_job(spark, root):
     return user_retention_cohorts(_log(spark, root))
 
 
+def artist_reach_job(spark, root):
+    return artist_reach(_log(spark, root))
+
+
 def log_global_summary_job(spark, root):
     return log_global_summary(_log(spark, root))
 

@@ -204,3 +204,11 @@ a AS (SELECT cohort_month, activity_month, COUNT(DISTINCT userId) AS active_user
 SELECT a.cohort_month, a.activity_month, s.cohort_users, a.active_users, a.active_users / s.cohort_users AS share
 FROM a JOIN s ON a.cohort_month = s.cohort_month
 """
+
+ARTIST_REACH_SQL = """
+WITH u AS (SELECT artist, userId, COUNT(*) AS n FROM play_log
+           WHERE page = 'NextSong' AND userId <> '' AND artist IS NOT NULL GROUP BY 1, 2)
+SELECT artist, SUM(n) AS plays, COUNT(*) AS listeners, SUM(n)::DOUBLE / COUNT(*) AS plays_per_listener,
+       MAX(n)::DOUBLE / SUM(n) AS top_listener_share
+FROM u GROUP BY artist
+"""

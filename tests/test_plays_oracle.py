@@ -33,6 +33,7 @@ CASES = [
     (plays.session_churn_signals_job, plays_sql.SESSION_CHURN_SIGNALS_SQL, False),
     (plays.late_event_impact_job, plays_sql.LATE_EVENT_IMPACT_SQL, False),
     (plays.user_retention_cohorts_job, plays_sql.USER_RETENTION_COHORTS_SQL, False),
+    (plays.artist_reach_job, plays_sql.ARTIST_REACH_SQL, False),
 ]
 
 
