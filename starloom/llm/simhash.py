@@ -27,26 +27,28 @@ HASHES_AT_ONCE = 1 << 16
 BLOCK = 1024
 
 
+def shingle_hashes(words: list[bytes], shingle: int) -> np.ndarray:
+    """XXH64 of every run of ``shingle`` words, joined by blanks; fewer words are one run, no words none."""
+    if not words:
+        return np.empty(0, np.uint64)
+    size = max(1, len(words) - shingle + 1)
+    joined, digest = b" ".join(words), xxhash.xxh64_intdigest
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    starts = np.concatenate([[0], ends[:size - 1] + 1]).tolist()
+    return np.fromiter((digest(joined[a:b], SEED) for a, b in zip(starts, ends[-size:].tolist())), np.uint64, size)
+
+
 def fingerprint(text: str | None, shingle: int) -> int:
     """64-bit SimHash of a text's word shingles as a signed integer; 0 for a text without words.
 
     Words are separated by ASCII white space and lower-cased from A to Z.
     Shingles count as often as they occur; a shorter text is one shingle.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return 0
-    size = max(1, len(words) - shingle + 1)
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate([[0], ends[:size - 1] + 1]).tolist()
-    ends = ends[-size:].tolist()
-    digest, ones = xxhash.xxh64_intdigest, np.zeros(64, np.int64)
-    for at in range(0, size, HASHES_AT_ONCE):
-        borders = zip(starts[at:at + HASHES_AT_ONCE], ends[at:at + HASHES_AT_ONCE])
-        hashes = np.array([digest(joined[a:b], SEED) for a, b in borders], "<u8")
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > size, bitorder="little").view("<i8")[0])
+    hashes, ones = shingle_hashes((text or "").encode().lower().split(), shingle), np.zeros(64, np.int64)
+    for at in range(0, len(hashes), HASHES_AT_ONCE):
+        rows = hashes[at:at + HASHES_AT_ONCE].astype("<u8").view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(rows, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
 def with_fingerprint(docs: DataFrame, shingle: int, text: str = "text", out: str = "fingerprint") -> DataFrame:
