@@ -35,7 +35,7 @@ from starloom.sources.tables import read_table
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 # Words remembered per task, and the longest of them: a bound on memory, not on what is encoded.
-REMEMBERED_WORDS, REMEMBERED_CHARS, REMEMBERED_PAIRS = 500_000, 48, 1_000_000
+REMEMBERED_WORDS, REMEMBERED_CHARS, REMEMBERED_PAIRS = 300_000, 48, 1_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -170,7 +170,8 @@ class WordCache:
 
     A blank followed by a visible character always begins a new piece, so texts
     are cut there and the ids of the parts are joined. ``encode_words`` turns a
-    list of parts into their ids.
+    list of parts into their ids. When the words are too many to remember, those
+    met since the last time that happened are kept.
     """
 
     _odd_blank = re.compile(r" \s")
@@ -180,10 +181,20 @@ class WordCache:
         self.special, self.special_pattern = vocabulary.special, vocabulary.special_pattern
         self.encode_words = encode_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._packed([",", "."])))
 
     def _packed(self, words: list[str]) -> list[bytes]:
         return [array("i", ids).tobytes() for ids in self.encode_words(words)]
 
+    def _recall(self, word: str) -> bytes | None:
+        """Ids of a word met before, or of one plus a comma or full stop, which is a piece of its own."""
+        if (ids := self.older.get(word)) is not None:
+            return ids
+        if word[-1:] in self.marks and word[-2:-1].isalpha() and (ids := self.known.get(word[:-1])) is not None:
+            return ids + self.marks[word[-1]]
+        return None
+
     def _plain(self, text: str) -> bytes:
         words = self._cut.split(text) if self._odd_blank.search(text) else text.split(" ")
         head = self._packed([words[0]])[0] if words[0] else b""
@@ -191,9 +202,10 @@ class WordCache:
         got[0] = head
         if None in got:
             if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            missing = list({w for w, ids in zip(words, got) if ids is None})
-            fresh = dict(zip(missing, self._packed([" " + w for w in missing])))
+                self.known, self.older = {}, self.known
+            fresh = {w: self._recall(w) for w, ids in zip(words, got) if ids is None}
+            missing = [w for w, ids in fresh.items() if ids is None]
+            fresh.update(zip(missing, self._packed([" " + w for w in missing])))
             self.known.update((w, ids) for w, ids in fresh.items() if len(w) <= REMEMBERED_CHARS)
             got = [fresh[w] if ids is None else ids for w, ids in zip(words, got)]
         return b"".join(got)
