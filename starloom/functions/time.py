@@ -98,3 +98,15 @@ def stamp_validity(df, as_of=None):
     """Set ``start_date`` and ``end_date`` to the load date; no history is kept."""
     day = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
     return df.withColumns({"start_date": day, "end_date": day})
+
+
+def in_months(column: str, first: tuple[int, int], last: tuple[int, int], kind: str = "timestamp_ntz") -> Column:
+    """Whether a date or time column lies in the months from ``first`` to ``last``, both (year, month).
+
+    The column itself is compared with the two ends, so the filter reaches the
+    scan and skips files and row groups outside the period.
+    """
+    year, month = last
+    after = (year + 1, 1) if month == 12 else (year, month + 1)
+    start, end = (F.lit(f"{y:04d}-{m:02d}-01").cast(kind) for y, m in (first, after))
+    return (F.col(column) >= start) & (F.col(column) < end)

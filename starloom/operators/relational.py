@@ -1,10 +1,7 @@
 """Joins and set operations with the SQL semantics the loads depend on.
 
-Broadcasts: a side is broadcast explicitly only when its size is bounded by
-construction (one row per partition, fixed reference lists) or after
-``bounded_broadcast`` has counted it. Everything else is a plain join, and
-adaptive execution turns it into a broadcast at run time when the measured
-shuffle output is small enough.
+Joins carry no broadcast hints: adaptive execution broadcasts a side at run time
+when its measured size is small enough.
 """
 
 from __future__ import annotations
@@ -15,16 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unchanged and the join falls back to a shuffle.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def null_safe_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]):
     cond = None
     for c in cols:
@@ -142,12 +129,11 @@ def join_chain(base: DataFrame, steps: Sequence[tuple[DataFrame, object]], how:
     return out
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, object]], max_broadcast_rows: int | None = None) -> DataFrame:
-    """Fact joined to its dimensions; a dimension is broadcast only after a size check."""
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, object]]) -> DataFrame:
+    """Fact joined to each of its dimensions."""
     out = fact
     for dim, on in dims:
-        side = bounded_broadcast(dim, max_broadcast_rows) if max_broadcast_rows else dim
-        out = out.join(side, on, "inner")
+        out = out.join(dim, on, "inner")
     return out
 
 
@@ -192,9 +178,9 @@ def semi_join_loaded(existing: DataFrame, batch: DataFrame, keys: Sequence[str])
 
 
 def resolve_labels(df: DataFrame, labels: DataFrame, col: str, normalizer, id_name: str, label_col: str = "label",
-                   id_col: str = "label_id", max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                   id_col: str = "label_id") -> DataFrame:
     """Swap a text label for its surrogate key by joining on the normalised text."""
-    side = bounded_broadcast(labels.select(F.col(label_col).alias("_label"), F.col(id_col).alias(id_name)), max_broadcast_rows)
+    side = labels.select(F.col(label_col).alias("_label"), F.col(id_col).alias(id_name))
     keyed = df.withColumn("_label", normalizer(F.col(col)))
     return keyed.join(side, "_label", "inner").drop("_label")
 

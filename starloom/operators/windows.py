@@ -17,19 +17,19 @@ def suffix_count(df: DataFrame, key: str, ts: str, flag: Column, name: str, buck
 
     Rows that share a ``ts`` share the value, and repeated flagged rows each count.
     """
-    flagged = df.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0))).withColumn("_bucket", F.floor(F.col(ts) / bucket_ms))
-    within = Window.partitionBy(key, "_bucket").orderBy(F.col(ts).desc()).rangeBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_within", F.sum("_flag").over(within))
-
-    per_bucket = flagged.groupBy(key, "_bucket").agg(F.sum("_flag").alias("_total"))
-    later = Window.partitionBy(key).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(key, "_bucket", F.coalesce(F.sum("_total").over(later), F.lit(0)).alias("_later"))
-
-    # Null-safe, so rows with a NULL key (one group, as in a window) are kept.
-    per_bucket = per_bucket.withColumnRenamed(key, "_key").withColumnRenamed("_bucket", "_b")
-    cond = flagged[key].eqNullSafe(per_bucket["_key"]) & flagged["_bucket"].eqNullSafe(per_bucket["_b"])
-    out = flagged.join(per_bucket, cond, "inner")
-    return out.withColumn(name, (F.col("_within") + F.col("_later")).cast("bigint")).drop("_flag", "_bucket", "_within", "_later", "_key", "_b")
+    # Rows with a NULL key or time are groups of their own. Columns without NULLs say so, which lets
+    # the join use plain equality on the window's own partitioning: the log is shuffled once.
+    group = ["_no_key", "_key", "_no_bucket", "_bucket"]
+    bucket = F.floor(F.col(ts) / bucket_ms)
+    flagged = df.withColumns({
+        "_flag": F.when(flag, F.lit(1)).otherwise(F.lit(0)), "_no_key": F.col(key).isNull(), "_key": F.coalesce(F.col(key).cast("string"), F.lit("")),
+        "_no_bucket": bucket.isNull(), "_bucket": F.coalesce(bucket, F.lit(0))})
+    within = Window.partitionBy(*group).orderBy(F.col(ts).desc()).rangeBetween(Window.unboundedPreceding, 0)
+    per_bucket = flagged.groupBy(*group).agg(F.sum("_flag").alias("_total"))
+    later = Window.partitionBy("_no_key", "_key").orderBy("_no_bucket", F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*group, F.coalesce(F.sum("_total").over(later), F.lit(0)).alias("_later"))
+    out = flagged.withColumn("_within", F.sum("_flag").over(within)).join(per_bucket, group)
+    return out.withColumn(name, (F.col("_within") + F.col("_later")).cast("bigint")).drop("_flag", "_within", "_later", *group)
 
 
 def event_phase(df: DataFrame, user: str, ts: str, marker_col: str, marker_value: str, name: str = "phase") -> DataFrame:

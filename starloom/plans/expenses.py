@@ -25,6 +25,7 @@ from starloom.operators import quality as Q
 from starloom.operators.keys import assign_surrogate_keys, next_key_after
 from starloom.operators.relational import anti_join_null_safe, not_in
 from starloom.session import scratch_path, use_utc
+from starloom.sources.files import read_or_empty
 from starloom.sources.tables import read_table
 
 FACT_COLUMNS = [
@@ -242,8 +243,9 @@ def expense_monthly_trend(fact: DataFrame) -> DataFrame:
 def deputy_spending_outliers(fact: DataFrame, factor: float = 3.0) -> DataFrame:
     """Months in which a deputy's net spending exceeds ``factor`` times that deputy's
     median month. The median is exact and runs over the monthly aggregate, at most
-    one row per calendar month per deputy, never over raw lines."""
-    monthly = fact.groupBy("deputyId", "year", "month").agg(F.sum("liqValue").cast("decimal(38,2)").alias("total_liq"))
+    one row per calendar month per deputy, never over raw lines. Party expenses,
+    which carry the unknown deputy -1, are left out."""
+    monthly = fact.filter(F.col("deputyId") != -1).groupBy("deputyId", "year", "month").agg(F.sum("liqValue").cast("decimal(38,2)").alias("total_liq"))
     medians = monthly.groupBy("deputyId").agg(F.median(F.col("total_liq").cast("double")).alias("median_liq"))
     joined = monthly.join(medians, "deputyId")
     ratio = F.col("total_liq").cast("double") / F.col("median_liq")
@@ -253,16 +255,15 @@ def deputy_spending_outliers(fact: DataFrame, factor: float = 3.0) -> DataFrame:
 
 def provider_concentration(fact: DataFrame, k: int = 3) -> DataFrame:
     """Per expense type: net spending, number of providers, and the share going to the
-    k largest providers (ties by provider name). The ranking window runs over the
-    (type, provider) aggregate, one row per provider, never over raw lines."""
+    k largest providers (ties by provider name). Totals are a plain aggregate over the
+    (type, provider) sums; the ranking keeps k providers per type before anything is
+    gathered, so a type with very many providers is never sorted in one task."""
     per_provider = fact.groupBy("expenseType", "provider").agg(F.sum("liqValue").alias("_liq"))
     rank = F.row_number().over(Window.partitionBy("expenseType").orderBy(F.col("_liq").desc(), F.col("provider").asc_nulls_first()))
-    ranked = per_provider.withColumn("_rank", rank)
-    out = ranked.groupBy("expenseType").agg(
-        F.sum("_liq").cast("decimal(38,2)").alias("total_liq"),
-        F.count(F.lit(1)).alias("providers"),
-        F.sum(F.when(F.col("_rank") <= k, F.col("_liq"))).cast("decimal(38,2)").alias("top_liq"),
-    )
+    largest = per_provider.withColumn("_rank", rank).filter(F.col("_rank") <= k)
+    top = largest.groupBy("expenseType").agg(F.sum("_liq").cast("decimal(38,2)").alias("top_liq"))
+    totals = per_provider.groupBy("expenseType").agg(F.sum("_liq").cast("decimal(38,2)").alias("total_liq"), F.count(F.lit(1)).alias("providers"))
+    out = totals.join(top, "expenseType").select("expenseType", "total_liq", "providers", "top_liq")
     share = F.col("top_liq").cast("double") / F.col("total_liq").cast("double")
     return out.withColumn("top_share", F.when(F.col("total_liq") != 0, share))
 
@@ -290,19 +291,18 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        try:
+    def read(self, name: str, schema=None) -> DataFrame:
+        """A table; with a schema, one that was never written is empty."""
+        if schema is None:
             return self.spark.read.parquet(self.table_path(name))
-        except Exception:
-            if schema is None:
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, self.table_path(name), schema)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.table_path(name))
+    def append(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> None:
+        df.write.mode("append").partitionBy(*by).parquet(self.table_path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame, by: Sequence[str]) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(self.table_path(name))
+    def replace_year(self, name: str, df: DataFrame, year: int) -> None:
+        """Replace one year's partition, also when the year has no rows any more."""
+        df.drop("year").write.mode("overwrite").parquet(f"{self.table_path(name)}/year={year}")
 
 
 LEGISLATURE_SCHEMA = "legislatureId INT, electionYear INT"
@@ -317,12 +317,12 @@ FACT_SCHEMA = ("expenseId BIGINT, legislatureId INT, deputyId INT, expenseType S
 def load_expense_year(wh: Warehouse, staged_year: DataFrame, year: int) -> DataFrame:
     """Replace the year's staging, append its unseen fact lines with new ids, and
     check staged against loaded rows. Returns the count report."""
-    wh.replace_partitions("staging_expenses", staged_year, ["year"])
+    wh.replace_year("staging_expenses", staged_year, year)
     staged = wh.read("staging_expenses").filter(F.col("year") == year)
     existing = wh.read("fact_expenses", FACT_SCHEMA)
-    new_rows = fact_expenses(staged, existing)
+    new_rows = fact_expenses(staged, existing.filter(F.col("year") == year))
     start = next_key_after(existing, "expenseId", 1)
-    wh.append("fact_expenses", with_expense_ids(new_rows, start))
+    wh.append("fact_expenses", with_expense_ids(new_rows, start), by=["year"])
     loaded = wh.read("fact_expenses").filter(F.col("year") == year).select(*FACT_COLUMNS)
     return Q.require(Q.check_row_counts(clean_expenses(staged), loaded))
 
@@ -333,12 +333,16 @@ def load_dimensions(wh: Warehouse, legislatures: DataFrame, deputies: DataFrame,
     wh.append("dim_legislatures", new_legislatures(legislatures, loaded_leg))
 
     loaded_dep = wh.read("dim_deputies", DEPUTY_SCHEMA)
-    to_fetch = new_deputies_to_fetch(deputies, loaded_dep)
-    wh.append("profiles", fetch_profiles(to_fetch, responses))
+    # A run that stopped half-way has stored some profiles already; those are not fetched again.
+    fetched = fetch_profiles(new_deputies_to_fetch(deputies, loaded_dep), responses)
+    known = wh.read("profiles", fetched.schema).select("uri").distinct()
+    wh.append("profiles", fetched.join(known, "uri", "left_anti").select(*fetched.columns))
     profiles = wh.read("profiles")
 
     wh.append("dim_labels", label_dimensions(profiles, expense_rows, wh.read("dim_labels", LABEL_SCHEMA)))
-    wh.append("dim_deputies", dim_deputies(deputies, profiles, loaded_dep))
+    fresh = dim_deputies(deputies, profiles, loaded_dep)
+    Q.require(Q.check_duplicates({"new deputies": (fresh, ["deputyId"])}))
+    wh.append("dim_deputies", fresh)
 
     Q.require(Q.check_duplicates({
         "dim_legislatures": (wh.read("dim_legislatures"), ["legislatureId"]),
@@ -403,7 +407,10 @@ def dim_deputies_job(spark, root):
 
 
 def fact_expenses_job(spark, root):
-    return fact_expenses(_t(spark, root, "expense_rows"))
+    """Load the cleaned lines into an empty fact under new ids, and return the fact without them."""
+    wh = Warehouse(spark, scratch_path(spark, "expense-fact"))
+    wh.append("fact_expenses", with_expense_ids(fact_expenses(_t(spark, root, "expense_rows")), 1), by=["year"])
+    return wh.read("fact_expenses", FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def top_expenses_job(spark, root):

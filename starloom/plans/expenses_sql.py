@@ -112,7 +112,7 @@ FROM w
 DEPUTY_SPENDING_OUTLIERS_SQL = f"""
 WITH m AS (
   SELECT deputyId, year, month, CAST(SUM(liqValue) AS DECIMAL(38,2)) AS total_liq
-  FROM ({FACT_EXPENSES_SQL}) GROUP BY 1, 2, 3),
+  FROM ({FACT_EXPENSES_SQL}) WHERE deputyId <> -1 GROUP BY 1, 2, 3),
 d AS (SELECT deputyId, MEDIAN(CAST(total_liq AS DOUBLE)) AS median_liq FROM m GROUP BY 1)
 SELECT m.deputyId, m.year, m.month, m.total_liq, d.median_liq, CAST(m.total_liq AS DOUBLE) / d.median_liq AS ratio
 FROM m JOIN d ON m.deputyId = d.deputyId

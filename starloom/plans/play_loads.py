@@ -12,6 +12,7 @@ Only writes and checks start Spark jobs; every step in between is a lazy plan.
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from starloom.functions.text import digits_to_long
-from starloom.functions.time import date_parts, from_epoch_ms
+from starloom.functions.time import date_parts, from_epoch_ms, in_months
 from starloom.operators import keys as K
 from starloom.operators import quality as Q
 from starloom.operators.relational import anti_join_null_safe
 from starloom.plans import plays as P
-from starloom.sources.files import all_text_schema, read_current, read_json_tree, write_version
+from starloom.sources.files import all_text_schema, read_current, read_json_tree, read_or_empty, write_partitioned, write_version
 
 SONG_FILE_DDL = ("num_songs INT, artist_id STRING, artist_latitude DOUBLE, artist_longitude DOUBLE, artist_location STRING, "
                  "artist_name STRING, song_id STRING, title STRING, duration DOUBLE, year INT")
@@ -112,13 +113,6 @@ DIM_DDL = {
 DIM_KEYS = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], ddl)
-
-
 def run_incremental_load(spark: SparkSession, raw_events: DataFrame, catalog: DataFrame, star: str) -> tuple[DataFrame, DataFrame]:
     """Stage events and songs, append matched plays the fact lacks (ids after the
     current maximum, else from 0) and dimension rows with unseen non-NULL keys.
@@ -131,7 +125,7 @@ def run_incremental_load(spark: SparkSession, raw_events: DataFrame, catalog: Da
     log = spark.read.parquet(f"{star}/staging_events")
     songs = spark.read.parquet(f"{star}/staging_songs")
 
-    existing = _read_or_empty(spark, f"{star}/songplays", FACT_DDL)
+    existing = read_or_empty(spark, f"{star}/songplays", FACT_DDL)
     start = K.next_key_after(existing, "songplay_id", 0)
     seen = existing.select("start_time", "user_id", "session_id")
     rows = P.matched_plays(log, songs)
@@ -151,7 +145,7 @@ def run_incremental_load(spark: SparkSession, raw_events: DataFrame, catalog: Da
     }
     for name, batch in candidates.items():
         key = DIM_KEYS[name]
-        current = _read_or_empty(spark, f"{star}/{name}", DIM_DDL[name])
+        current = read_or_empty(spark, f"{star}/{name}", DIM_DDL[name])
         new = batch.filter(F.col(key).isNotNull()).join(current.select(key), key, "left_anti").distinct()
         new.write.mode("append").parquet(f"{star}/{name}")
     names = ["staging_events", "staging_songs", "songplays", *candidates]
@@ -165,13 +159,13 @@ def run_lake_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out:
     """Write songs (by year, artist), artists, users, time and plays (by year, month)
     as Parquet, overwriting earlier output; return the fact as written."""
     songs = P.dim_songs(catalog)
-    songs.hint("rebalance", "year", "artist_id").write.mode("overwrite").partitionBy("year", "artist_id").parquet(f"{out}/songs")
+    write_partitioned(songs, f"{out}/songs", ["year", "artist_id"])
     P.dim_artists(catalog).write.mode("overwrite").parquet(f"{out}/artists")
     P.dim_users_by_level(log.distinct()).write.mode("overwrite").parquet(f"{out}/users")
     time = P.dim_time_plays(log, weekday="sunday1")
-    time.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(f"{out}/time")
+    write_partitioned(time, f"{out}/time", ["year", "month"])
     fact = P.lake_facts(log, catalog)
-    fact.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(f"{out}/songplays")
+    write_partitioned(fact, f"{out}/songplays", ["year", "month"])
     written = spark.read.parquet(f"{out}/songplays")
     return written.select("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
                           F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
@@ -191,7 +185,7 @@ def run_hashed_period_load(spark: SparkSession, log: DataFrame, catalog: DataFra
     """Load one month of daily files: replace that month's fact partition (so a
     rerun changes nothing), append distinct unseen dimension rows, fail when any
     table is empty. Returns the month's fact rows."""
-    period = log.filter((F.year("file_date") == year) & (F.month("file_date") == month))
+    period = log.filter(in_months("file_date", (year, month), (year, month), "date"))
     period.write.mode("overwrite").parquet(f"{out}/staging_events/period={year:04d}-{month:02d}")
     staged = spark.read.parquet(f"{out}/staging_events/period={year:04d}-{month:02d}")
 
@@ -206,7 +200,7 @@ def run_hashed_period_load(spark: SparkSession, log: DataFrame, catalog: DataFra
     artists = P.dim_artists(catalog).withColumnRenamed("artist_id", "artistid")
     time = month_fact.select("start_time", *date_parts("start_time", weekday="sunday0"))
     for name, batch in {"users": users, "songs": songs, "artists": artists, "time": time}.items():
-        current = _read_or_empty(spark, f"{out}/{name}", HASHED_DIM_DDL[name])
+        current = read_or_empty(spark, f"{out}/{name}", HASHED_DIM_DDL[name])
         # Only whole rows not stored yet are appended (NULLs compare equal), so a rerun adds nothing.
         anti_join_null_safe(batch.distinct(), current, batch.columns).write.mode("append").parquet(f"{out}/{name}")
     tables = {n: spark.read.parquet(f"{out}/{n}") for n in ["users", "songs", "artists", "time"]}
@@ -220,23 +214,27 @@ def run_hashed_period_load(spark: SparkSession, log: DataFrame, catalog: DataFra
 def backfill_months(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str,
                     first: tuple[int, int] | None = None, last: tuple[int, int] | None = None) -> DataFrame:
     """Rebuild every month in [first, last] (by UTC month of ts) in one job; each month
-    is its own partition, months outside the range are untouched, reruns are idempotent."""
-    facts = P.backfill_facts(log, catalog)
+    is its own partition, months outside the range are untouched, reruns are idempotent.
+    An open end of the range reaches as far as the log or the stored months do, so a
+    month whose plays are gone is emptied."""
     ym = F.col("year") * 100 + F.col("month")
+    stored = read_or_empty(spark, out, BACKFILL_DDL).select("year", "month").distinct().collect() if first is None or last is None else []
     if first is not None:
-        facts = facts.filter(ym >= first[0] * 100 + first[1])
+        log = log.filter(F.col("ts") >= _month_start_ms(*first))
     if last is not None:
-        facts = facts.filter(ym <= last[0] * 100 + last[1])
+        log = log.filter(F.col("ts") < _month_start_ms(*_next_month(last)))
+    facts = P.backfill_facts(log, catalog)
     (facts.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("year", "month").parquet(out))
-    if first is not None and last is not None:
-        # Months in range without new rows are replaced by an empty partition too.
-        written = {(r["year"], r["month"]) for r in facts.select("year", "month").distinct().collect()}
-        empty = facts.limit(0).drop("year", "month")
-        for y, m in _months(first, last):
-            if (y, m) not in written:
-                empty.write.mode("overwrite").parquet(f"{out}/year={y}/month={m}")
-    table = spark.read.parquet(out)
+    # Months in range without new rows are replaced by an empty partition too.
+    written = {(r["year"], r["month"]) for r in facts.select("year", "month").distinct().collect()}
+    known = {(r["year"], r["month"]) for r in stored}
+    in_range = _months(first, last) if first and last else [p for p in known if (not first or p >= tuple(first)) and (not last or p <= tuple(last))]
+    empty = facts.limit(0).drop("year", "month")
+    for y, m in in_range:
+        if (y, m) not in written:
+            empty.write.mode("overwrite").parquet(f"{out}/year={y}/month={m}")
+    table = read_or_empty(spark, out, BACKFILL_DDL)
     if first is not None:
         table = table.filter(ym >= first[0] * 100 + first[1])
     if last is not None:
@@ -245,11 +243,24 @@ def backfill_months(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
                         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
 
 
+BACKFILL_DDL = ("start_time TIMESTAMP_NTZ, user_id BIGINT, session_id BIGINT, song_id STRING, artist_id STRING, "
+                "year INT, month INT")
+
+
+def _next_month(month: tuple[int, int]) -> tuple[int, int]:
+    return (month[0] + 1, 1) if month[1] == 12 else (month[0], month[1] + 1)
+
+
 def _months(first: tuple[int, int], last: tuple[int, int]):
-    y, m = first
-    while (y, m) <= tuple(last):
-        yield y, m
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    month = tuple(first)
+    while month <= tuple(last):
+        yield month
+        month = _next_month(month)
+
+
+def _month_start_ms(year: int, month: int) -> int:
+    """First millisecond of a UTC month."""
+    return calendar.timegm((year, month, 1, 0, 0, 0)) * 1000
 
 
 # --------------------------------------------------------------------------- users
@@ -272,7 +283,7 @@ def merge_users(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
 
 QUERY_TABLES = {
     "plays_by_session": (P.plays_by_session, ["session_id"], ["item_in_session"]),
-    "plays_by_user_session": (P.plays_by_user_session, ["user_id", "session_id"], ["item_in_session"]),
+    "plays_by_user_session": (P.plays_by_user_session, ["session_id"], ["user_id", "item_in_session"]),
     "listeners_by_song": (P.listeners_by_song, ["song_title"], ["user_id"]),
 }
 
@@ -328,7 +339,7 @@ def consolidate_daily_files(log: DataFrame, out: str, partitions: int | None = N
 
     def quoted(c):
         text = c.cast("string")
-        return F.when(text.isNull(), F.lit("")).otherwise(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')))
+        return F.concat(F.lit('"'), F.coalesce(F.replace(text, F.lit('"'), F.lit('""')), F.lit("")), F.lit('"'))
 
     line = F.concat_ws(",", *[quoted(F.col(c)) for c in CONSOLIDATED_COLUMNS])
     body = rows.select(F.lit(1).alias("_h"), "file_date", "_order", line.alias("value"))
@@ -350,7 +361,7 @@ def split_bad_records(log: DataFrame, out: str) -> DataFrame:
         F.count_if(ts_bad).alias("ts_not_digits"), F.count_if(user_bad).alias("user_not_digits"),
         F.count_if(~(ts_bad | user_bad)).alias("kept"), F.count_if(ts_bad | user_bad).alias("set_aside"),
     )
-    flagged.write.mode("overwrite").partitionBy("set_aside").parquet(out)
+    flagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("set_aside").parquet(out)
     counts = obs.get
     rows = [(k, int(counts[k])) for k in ["ts_not_digits", "user_not_digits", "kept", "set_aside"]]
     return log.sparkSession.createDataFrame(rows, "check string, rows bigint")
@@ -434,7 +445,7 @@ def split_bad_json(spark: SparkSession, path: str, schema: str, digit_cols: Sequ
     flagged = parsed.withColumn("set_aside", unparsable | bad_digits).observe(
         obs, F.count_if(unparsable).alias("unparsable"), F.count_if(~unparsable & bad_digits).alias("not_digits"),
         F.count_if(~(unparsable | bad_digits)).alias("kept"))
-    flagged.write.mode("overwrite").partitionBy("set_aside").parquet(out)
+    flagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("set_aside").parquet(out)
     counts = obs.get
     return spark.createDataFrame([(k, int(counts[k])) for k in ["unparsable", "not_digits", "kept"]], "check string, rows bigint")
 

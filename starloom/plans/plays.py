@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import digits_to_long
@@ -31,7 +31,7 @@ from starloom.functions.time import date_parts, from_epoch_ms
 from starloom.operators import keys as K
 from starloom.operators.relational import values_not_seen
 from starloom.operators.windows import avg_events_between, event_phase
-from starloom.session import use_utc
+from starloom.session import scratch_path, use_utc
 from starloom.sources.tables import read_table
 
 PLAY_PAGE = "NextSong"
@@ -213,20 +213,10 @@ def matched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return p.join(c, _match(p, c, MATCH_FULL), "inner")
 
 
-def new_incremental_facts(log: DataFrame, catalog: DataFrame, existing: DataFrame, start: int) -> DataFrame:
-    """Matched plays (multiplied per matching catalog row) not already in ``existing``
-    by (start_time, user_id, session_id), with ids continuing from ``start``."""
-    rows = matched_plays(log, catalog).select("ts", "itemInSession", *_fact_columns(log, from_epoch_ms("ts")))
-    seen = existing.select("start_time", "user_id", "session_id").dropDuplicates()
-    fresh = rows.join(seen, ["start_time", "user_id", "session_id"], "left_anti")
-    keyed = K.assign_surrogate_keys(fresh, ["ts", "session_id", "itemInSession", *TIE_BREAK], "songplay_id", start=start)
-    return keyed.select(*FACT_COLUMNS)
-
-
 def lake_facts(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lake fact: distinct plays matched on title and duration, start_time as epoch ms,
     with the UTC year and month of ``ts`` for partitioning."""
-    p = log.distinct().filter(is_play())
+    p = log.filter(is_play()).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "length").distinct()
     c = catalog.select("title", "duration", "song_id", "artist_id")
     joined = p.join(c, _match(p, c, MATCH_TITLE_DURATION), "inner")
     start = from_epoch_ms("ts")
@@ -301,9 +291,10 @@ def listeners_by_song(log: DataFrame) -> DataFrame:
 def build_query_table(spark: SparkSession, df: DataFrame, name: str, path: str, partition_key: Sequence[str],
                       clustering: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Store a query table bucketed on its partition key and sorted on the full key,
-    so a lookup by partition key reads one bucket in clustering order."""
+    in one file per bucket. A lookup on a single-column partition key reads one bucket;
+    on a wider key it skips row groups by the sorted columns' ranges."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    (df.repartition(n, *partition_key).write.mode("overwrite").format("parquet").option("path", path)
        .bucketBy(n, *partition_key).sortBy(*partition_key, *clustering).saveAsTable(name))
     return spark.table(name)
 
@@ -425,7 +416,7 @@ def user_retention_cohorts(log: DataFrame) -> DataFrame:
 
 
 def artist_reach(log: DataFrame) -> DataFrame:
-    """Per artist: plays, distinct known listeners, plays per listener and the share of
+    """Per artist: plays by known users (guest plays are left out), distinct listeners, plays per listener and the share of
     the artist's plays that come from its most active listener (an aggregate over the
     per-(artist, listener) counts, so a hot listener is combined map-side)."""
     per_user = log.filter(is_play() & known_user() & F.col("artist").isNotNull()).groupBy("artist", "userId").agg(
@@ -505,16 +496,21 @@ def play_fact_surrogate_keys_job(spark, root, start: int = 1):
     return play_fact_surrogate_keys(_log(spark, root), start)
 
 
+def _stored_query_table(spark, rows, name, partition_key, clustering):
+    spark.sql("CREATE DATABASE IF NOT EXISTS starloom_query_tables")
+    return build_query_table(spark, rows, f"starloom_query_tables.{name}", scratch_path(spark, name), partition_key, clustering)
+
+
 def plays_by_session_job(spark, root):
-    return plays_by_session(_log(spark, root))
+    return _stored_query_table(spark, plays_by_session(_log(spark, root)), "plays_by_session", ["session_id"], ["item_in_session"])
 
 
 def plays_by_user_session_job(spark, root):
-    return plays_by_user_session(_log(spark, root))
+    return _stored_query_table(spark, plays_by_user_session(_log(spark, root)), "plays_by_user_session", ["session_id"], ["user_id", "item_in_session"])
 
 
 def listeners_by_song_job(spark, root):
-    return listeners_by_song(_log(spark, root))
+    return _stored_query_table(spark, listeners_by_song(_log(spark, root)), "listeners_by_song", ["song_title"], ["user_id"])
 
 
 def monthly_active_users_job(spark, root):
@@ -606,19 +602,40 @@ def session_churn_signals(log: DataFrame) -> DataFrame:
     """Per user: downgrade submissions, plays before and after the user's last downgrade
     (at the same ts counts as before), and whether the user confirmed a cancellation.
 
-    The downgrade phase is the skew-safe running count; the per-user totals are
-    conditional counts with map-side combining, so a hot user is never one task.
+    A user who never downgraded has NULL plays before and after; events without a
+    user id belong to no user and are left out. The downgrade phase is the skew-safe
+    running count; the per-user totals are conditional counts with map-side
+    combining, so a hot user is never one task.
     """
-    phased = event_phase(log.select("userId", "ts", "page"), "userId", "ts", "page", "Submit Downgrade")
+    phased = event_phase(log.filter(F.col("userId") != "").select("userId", "ts", "page"), "userId", "ts", "page", "Submit Downgrade")
     out = phased.groupBy("userId").agg(
         F.count_if(F.col("page") == "Submit Downgrade").alias("downgrades"),
         F.count_if(is_play() & (F.col("phase") > 0)).alias("plays_before_last_downgrade"),
         F.count_if(is_play() & (F.col("phase") == 0)).alias("plays_after_last_downgrade"),
         F.max(F.col("page") == "Cancellation Confirmation").alias("cancelled"),
     )
-    return out.select(F.col("userId").alias("user_id"), "downgrades", "plays_before_last_downgrade",
-                      "plays_after_last_downgrade", "cancelled")
+    plays = [F.when(F.col("downgrades") > 0, F.col(c)).alias(c) for c in ("plays_before_last_downgrade", "plays_after_last_downgrade")]
+    return out.select(F.col("userId").alias("user_id"), "downgrades", *plays, "cancelled")
 
 
 def session_churn_signals_job(spark, root):
     return session_churn_signals(_log(spark, root))
+
+
+def song_pair_affinity(log: DataFrame) -> DataFrame:
+    """How often two different songs were played next to each other within a session.
+
+    A song is its title and artist. Each position of a session holds one play, so
+    repeated rows count once; pages between two plays do not part them.
+    """
+    plays = log.filter(is_play() & F.col("song").isNotNull())
+    once = plays.groupBy("userId", "sessionId", "itemInSession").agg(F.max(F.struct("song", "artist")).alias("_play"))
+    before = F.lag("_play").over(Window.partitionBy("userId", "sessionId").orderBy("itemInSession"))
+    pairs = once.select("_play", before.alias("_before")).filter(F.col("_before").isNotNull() & ~F.col("_play").eqNullSafe(F.col("_before")))
+    ordered = pairs.select(F.least("_play", "_before").alias("a"), F.greatest("_play", "_before").alias("b"))
+    return ordered.groupBy(F.col("a.song").alias("song_1"), F.col("a.artist").alias("artist_1"), F.col("b.song").alias("song_2"),
+                           F.col("b.artist").alias("artist_2")).agg(F.count(F.lit(1)).alias("times"))
+
+
+def song_pair_affinity_job(spark, root):
+    return song_pair_affinity(_log(spark, root))

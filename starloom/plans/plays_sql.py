@@ -176,10 +176,10 @@ WITH p AS (
   SELECT userId, page,
          SUM(CASE WHEN page = 'Submit Downgrade' THEN 1 ELSE 0 END)
            OVER (PARTITION BY userId ORDER BY ts DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase
-  FROM play_log)
+  FROM play_log WHERE userId <> '')
 SELECT userId AS user_id, COUNT(*) FILTER (WHERE page = 'Submit Downgrade') AS downgrades,
-       COUNT(*) FILTER (WHERE page = 'NextSong' AND phase > 0) AS plays_before_last_downgrade,
-       COUNT(*) FILTER (WHERE page = 'NextSong' AND phase = 0) AS plays_after_last_downgrade,
+       CASE WHEN BOOL_OR(page = 'Submit Downgrade') THEN COUNT(*) FILTER (WHERE page = 'NextSong' AND phase > 0) END AS plays_before_last_downgrade,
+       CASE WHEN BOOL_OR(page = 'Submit Downgrade') THEN COUNT(*) FILTER (WHERE page = 'NextSong' AND phase = 0) END AS plays_after_last_downgrade,
        BOOL_OR(page = 'Cancellation Confirmation') AS cancelled
 FROM p GROUP BY userId
 """
@@ -212,3 +212,19 @@ SELECT artist, SUM(n) AS plays, COUNT(*) AS listeners, SUM(n)::DOUBLE / COUNT(*)
        MAX(n)::DOUBLE / SUM(n) AS top_listener_share
 FROM u GROUP BY artist
 """
+
+SONG_PAIR_AFFINITY_SQL = """
+WITH p AS (
+  SELECT userId, sessionId, itemInSession, song, artist,
+         ROW_NUMBER() OVER (PARTITION BY userId, sessionId, itemInSession ORDER BY song DESC, artist DESC NULLS LAST) AS n
+  FROM play_log WHERE page = 'NextSong' AND song IS NOT NULL),
+w AS (
+  SELECT song, artist, LAG(song) OVER s AS song_b, LAG(artist) OVER s AS artist_b
+  FROM p WHERE n = 1 WINDOW s AS (PARTITION BY userId, sessionId ORDER BY itemInSession)),
+o AS (
+  SELECT *, song < song_b OR (song = song_b AND (artist IS NULL OR artist < artist_b)) AS first
+  FROM w WHERE song_b IS NOT NULL AND (song <> song_b OR artist IS DISTINCT FROM artist_b))
+SELECT CASE WHEN first THEN song ELSE song_b END AS song_1, CASE WHEN first THEN artist ELSE artist_b END AS artist_1,
+       CASE WHEN first THEN song_b ELSE song END AS song_2, CASE WHEN first THEN artist_b ELSE artist END AS artist_2, COUNT(*) AS times
+FROM o GROUP BY ALL
+"""

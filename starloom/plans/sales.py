@@ -30,10 +30,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import date_key, is_weekend, stamp_validity
 from starloom.operators import olap
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.relational import bounded_broadcast
-
-# Geography lists (cities, countries) at most this long are broadcast.
-GEOGRAPHY_BROADCAST_ROWS = 100_000
+from starloom.operators.relational import null_safe_condition
 
 
 @dataclass
@@ -54,11 +51,10 @@ def _geo(shop: Shop, with_country: bool = True, how: str = "inner") -> DataFrame
     """
     geo = shop.city.select("city_id", "city", "country_id")
     if with_country:
-        # The joined list is size-checked once below; the country side is left to the planner.
         geo = geo.join(shop.country.select("country_id", "country"), "country_id", how)
     else:
         geo = geo.withColumn("country", F.lit(None).cast("string"))
-    return bounded_broadcast(geo.select("city_id", "city", "country"), GEOGRAPHY_BROADCAST_ROWS)
+    return geo.select("city_id", "city", "country")
 
 
 def customer_geography(shop: Shop, with_country: bool = True, how: str = "inner") -> DataFrame:
@@ -192,9 +188,10 @@ def revenue_star_vs_3nf(shop: Shop, star: SalesStar) -> DataFrame:
     """The same grouping from both models, side by side, with an agreement flag."""
     a = revenue_title_month_city_3nf(shop).withColumnRenamed("revenue", "revenue_3nf")
     b = revenue_title_month_city_star(star).withColumnRenamed("revenue", "revenue_star")
-    j = a.join(b, ["title", "month", "city"], "full_outer")
+    keys = ["title", "month", "city"]  # any of them can be NULL, which is one value here
+    j = a.join(b, null_safe_condition(a, b, keys), "full_outer")
     dec = "decimal(38,2)"
-    return j.select("title", "month", "city", F.col("revenue_3nf").cast(dec).alias("revenue_3nf"),
+    return j.select(*[F.coalesce(a[k], b[k]).alias(k) for k in keys], F.col("revenue_3nf").cast(dec).alias("revenue_3nf"),
                     F.col("revenue_star").cast(dec).alias("revenue_star"),
                     F.coalesce(F.col("revenue_3nf") == F.col("revenue_star"), F.lit(False)).alias("agree"))
 

@@ -11,8 +11,7 @@ Input ``LineOrderStar``:
 Layouts: ``even`` spreads rows without regard to keys; ``keyed`` buckets the
 fact and the part dimension on the part key (sorted), so the fact-part join runs
 as a sort-merge join with no exchange, buckets the customer dimension on its
-key, and broadcasts the supplier dimension (a small, bounded reference list) on
-read.
+key, and keeps the supplier dimension whole.
 """
 
 from __future__ import annotations
@@ -23,11 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.relational import bounded_broadcast
+from starloom.functions.time import in_months
 
 DEC = "decimal(38,2)"
-# Supplier dimensions at most this long are broadcast in the keyed layout.
-SUPPLIER_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass
@@ -41,7 +38,7 @@ class LineOrderStar:
 def ssb_one_dim(star: LineOrderStar, year: int = 1997, discount=(1, 3), quantity_below: int = 24) -> DataFrame:
     """Sum of price x discount for one year, a discount range and small quantities."""
     lo = star.lineorder.filter(
-        (F.year("orderdate") == year) & F.col("discount").between(discount[0], discount[1]) & (F.col("quantity") < quantity_below))
+        in_months("orderdate", (year, 1), (year, 12), "date") & F.col("discount").between(discount[0], discount[1]) & (F.col("quantity") < quantity_below))
     return lo.agg(F.sum(F.col("extendedprice") * F.col("discount")).cast(DEC).alias("revenue"))
 
 
@@ -56,7 +53,7 @@ def ssb_two_dim(star: LineOrderStar, category: str = "PROMO", region: str = "AME
 
 def ssb_drill(star: LineOrderStar, cities=("NATION_1", "NATION_7"), year: int = 1997, month: int = 12) -> DataFrame:
     """Revenue by customer city, supplier city and year for two cities in one month."""
-    lo = star.lineorder.filter((F.year("orderdate") == year) & (F.month("orderdate") == month))
+    lo = star.lineorder.filter(in_months("orderdate", (year, month), (year, month), "date"))
     cust = star.customer.filter(F.col("city").isin(list(cities))).select("custkey", F.col("city").alias("c_city"))
     supp = star.supplier.filter(F.col("city").isin(list(cities))).select("suppkey", F.col("city").alias("s_city"))
     j = lo.join(cust, "custkey", "inner").join(supp, "suppkey", "inner")
@@ -86,11 +83,11 @@ def write_even(spark: SparkSession, star: LineOrderStar, prefix: str, partitions
 
 def write_keyed(spark: SparkSession, star: LineOrderStar, prefix: str, buckets: int, db: str) -> LineOrderStar:
     """Join-aware layout: fact and part bucketed and sorted on partkey, customer on
-    custkey, supplier kept whole and broadcast on read after a size check."""
+    custkey, supplier kept whole."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
     def bucketed(df, name, key):
-        (df.write.mode("overwrite").format("parquet").option("path", f"{prefix}/keyed/{name}")
+        (df.repartition(buckets, key).write.mode("overwrite").format("parquet").option("path", f"{prefix}/keyed/{name}")
            .bucketBy(buckets, key).sortBy(key).saveAsTable(f"{db}.{name}"))
         return spark.table(f"{db}.{name}")
 
@@ -99,8 +96,7 @@ def write_keyed(spark: SparkSession, star: LineOrderStar, prefix: str, buckets:
     customer = bucketed(star.customer, "customer", "custkey")
     supp_path = f"{prefix}/keyed/supplier"
     star.supplier.sortWithinPartitions("suppkey").write.mode("overwrite").parquet(supp_path)
-    supplier = bounded_broadcast(spark.read.parquet(supp_path), SUPPLIER_BROADCAST_ROWS)
-    return LineOrderStar(lineorder, part, supplier, customer)
+    return LineOrderStar(lineorder, part, spark.read.parquet(supp_path), customer)
 
 
 def table_layout_load(spark: SparkSession, star: LineOrderStar, prefix: str, db: str = "starloom_layouts",

@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.time import in_months
 from starloom.operators import quality as Q
 from starloom.session import scratch_path, use_utc
+from starloom.sources.files import write_partitioned
 from starloom.sources.tables import read_table
 
 
@@ -117,19 +119,22 @@ def stage_trips(trips: DataFrame, months: Sequence[tuple[int, int]] | None = Non
     """Trips whose start month is among ``months`` ((year, month) pairs); all when None."""
     if months is None:
         return trips
-    cond = None
-    for y, m in months:
-        term = (F.year("start_time") == y) & (F.month("start_time") == m)
-        cond = term if cond is None else cond | term
+    cond = F.lit(False)
+    for month in months:
+        cond = cond | in_months("start_time", month, month)
     return trips.filter(cond)
 
 
 def run_trips_etl(spark: SparkSession, trips: DataFrame, stations: DataFrame, path: str,
                   months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
-    """Stage the months' trips (replacing those months) and all stations, require
-    both staged tables to have rows, and recreate the per-bike statistics table."""
-    staged = stage_trips(trips, months).withColumns({"_y": F.year("start_time"), "_m": F.month("start_time")})
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_y", "_m").parquet(f"{path}/staging_trips")
+    """Stage the months' trips (replacing those months, also by nothing) and all stations,
+    require both staged tables to have rows, and recreate the per-bike statistics table."""
+    if months is None:
+        staged = trips.withColumns({"_y": F.year("start_time"), "_m": F.month("start_time")})
+        write_partitioned(staged, f"{path}/staging_trips", ["_y", "_m"])
+    else:
+        for year, month in months:
+            stage_trips(trips, [(year, month)]).write.mode("overwrite").parquet(f"{path}/staging_trips/_y={year}/_m={month}")
     stations.write.mode("overwrite").parquet(f"{path}/staging_stations")
     staged_trips = spark.read.parquet(f"{path}/staging_trips")
     if months is not None:

@@ -8,7 +8,7 @@ all JVM-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -49,7 +49,7 @@ def split_and_write(lines: DataFrame, path: str) -> tuple[DataFrame, dict]:
     spark = lines.sparkSession
     obs = Observation("access_log_split")
     parsed = parse_access_log(lines).observe(obs, F.count_if("parsed").alias("parsed"), F.count_if(~F.col("parsed")).alias("rejected"))
-    parsed.write.mode("overwrite").partitionBy("parsed").parquet(path)
+    parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("parsed").parquet(path)
     counts = obs.get
     good = spark.read.parquet(f"{path}/parsed=true").select(*PARSED_COLUMNS) if counts["parsed"] else parse_access_log(lines.limit(0)).select(*PARSED_COLUMNS)
     return good, counts
@@ -63,15 +63,13 @@ def top_requests(parsed: DataFrame, k: int = 10, by: tuple[str, ...] = ("host",
     """The k most frequent values of each ``by`` column (ties by value).
 
     Every line is counted once per column in one long-form aggregation, so the
-    log is scanned and parsed once; each top-k then reads that shared aggregate.
+    log is scanned and parsed once. Ranking filters that aggregate, and each task
+    passes on only its own k best values.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("by"), F.col(c).alias("value")) for c in by])
     counts = parsed.select(F.inline(pairs)).groupBy("by", "value").agg(F.count(F.lit(1)).alias("requests"))
-    out = None
-    for c in by:
-        top = counts.filter(F.col("by") == c).orderBy(F.col("requests").desc(), F.col("value").asc()).limit(k)
-        out = top if out is None else out.unionByName(top)
-    return out
+    rank = F.row_number().over(Window.partitionBy("by").orderBy(F.col("requests").desc(), F.col("value").asc()))
+    return counts.withColumn("_rank", rank).filter(F.col("_rank") <= k).drop("_rank")
 
 
 def largest_responses(parsed: DataFrame, k: int = 10) -> DataFrame:

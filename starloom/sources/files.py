@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,6 +109,20 @@ def source_manifest(spark: SparkSession, path: str, glob: str | None = None) ->
     return reader.load(path).select("path", "length", "modificationTime")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table with its declared schema; no rows if its folder does not exist yet.
+
+    Only a missing path counts as an empty table. Any other error is raised, so
+    that a load never mistakes an unreadable table for a new one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_columnar(df: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
     """Overwrite a compressed Parquet table and return it read back."""
     df.write.mode("overwrite").option("compression", compression).parquet(path)
@@ -117,7 +132,7 @@ def write_columnar(df: DataFrame, path: str, compression: str = "zstd") -> DataF
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
     """Directory-partitioned sink; rows are rebalanced on the partition columns first
     so each folder gets a few large files instead of one file per task."""
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = False) -> None:
@@ -143,7 +158,9 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     try:
         versions = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select(
             F.regexp_extract("path", r"/version=(\d+)/", 1).cast("int").alias("v"))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = versions.agg(F.max("v").alias("v")).first()
     return None if row is None else row["v"]

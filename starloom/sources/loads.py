@@ -76,7 +76,8 @@ def write_distributed(df: DataFrame, name: str, style: str, dist_key: str | None
     if style == "KEY":
         if not dist_key:
             raise ValueError("KEY distribution needs dist_key")
-        writer = writer.bucketBy(n, dist_key).sortBy(*(sort or [dist_key]))
+        writer = df.repartition(n, dist_key).write.mode("overwrite").format("parquet")
+        writer = (writer.option("path", path) if path else writer).bucketBy(n, dist_key).sortBy(*(sort or [dist_key]))
     elif style not in ("EVEN", "ALL", "AUTO"):
         raise ValueError(f"unknown distribution style {style!r}")
     writer.saveAsTable(name)

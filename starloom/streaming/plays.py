@@ -3,7 +3,8 @@
 * ``ingest_plays``   -- a deduplicated play table, appended per micro-batch
 * ``plays_per_hour`` -- running play counts per event-time hour, late rows included
 
-Both read a folder of JSON-lines files with a declared schema (no inference on a
+Hours are counted per micro-batch and summed on read, so a play counts whenever it
+arrives, however late. Both read a folder of JSON-lines files with a declared schema (no inference on a
 stream), keep their progress in a checkpoint folder so a restart resumes where
 it stopped, and write through ``foreachBatch`` sinks that are safe to replay: a
 re-run micro-batch changes nothing that the first run already wrote.
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from starloom.functions.text import digits_to_long
 from starloom.functions.time import from_epoch_ms
 from starloom.plans.play_loads import EVENT_KEYS, EVENT_TYPES
+from starloom.sources.files import read_or_empty
 
 RAW_EVENT_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in EVENT_KEYS] + [T.StructField("file_date", T.DateType())])
 
@@ -25,11 +27,6 @@ PLAY_COLUMNS = ["start_time", "user_id", "session_id", "item_in_session", "song"
 PLAY_DDL = ("row_key STRING, start_time TIMESTAMP_NTZ, user_id BIGINT, session_id BIGINT, item_in_session INT, song STRING, "
             "artist STRING, length DOUBLE, level STRING, file_date DATE, event_date DATE")
 
-# Rows arrive at most this late (daily files re-deliver up to three days back);
-# the watermark waits longer than that before an hour's count is final.
-LATENESS = "5 days"
-
-
 def event_stream(spark: SparkSession, landing: str, files_per_batch: int = 7) -> DataFrame:
     """Daily event files under ``landing/<day>/`` as a stream of raw text rows, oldest files first."""
     return (spark.readStream.schema(RAW_EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -53,21 +50,19 @@ def play_rows(raw: DataFrame) -> DataFrame:
 def append_new_plays(batch: DataFrame, table: str) -> None:
     """Append the batch's plays that the table does not hold yet.
 
-    Within the batch each repeated event keeps its earliest file_date. The
-    anti join on (event_date, row_key) lets Spark prune the stored table to
-    the days the batch touches. A replayed batch finds its rows present and
-    appends nothing.
+    Within the batch each repeated event keeps its earliest file_date. Only the
+    stored days that the batch touches are read: its few event dates are
+    collected and become a partition filter. A replayed batch finds its rows
+    present and appends nothing.
     """
     spark = batch.sparkSession
     rows = play_rows(batch)
     first = rows.groupBy("event_date", "row_key").agg(F.min_by(F.struct(*[c for c in rows.columns if c not in ("event_date", "row_key")]),
                                                                F.col("file_date")).alias("r"))
     first = first.select("row_key", "r.*", "event_date")
-    try:
-        stored = spark.read.parquet(table).select("event_date", "row_key")
-        first = first.join(stored, ["event_date", "row_key"], "left_anti")
-    except Exception:
-        pass
+    days = [r["event_date"] for r in rows.select("event_date").distinct().collect()]
+    stored = read_or_empty(spark, table, PLAY_DDL).filter(F.col("event_date").isin(days)).select("event_date", "row_key")
+    first = first.join(stored, ["event_date", "row_key"], "left_anti")
     first.select(*[c.split(" ")[0] for c in PLAY_DDL.split(", ")]).write.mode("append").partitionBy("event_date").parquet(table)
 
 
@@ -84,34 +79,24 @@ def read_plays(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*PLAY_COLUMNS)
 
 
-def hourly_counts(raw: DataFrame) -> DataFrame:
-    """Streaming count of plays per event-time hour with a watermark past the lateness bound."""
-    plays = raw.filter(F.col("page") == "NextSong").select(from_epoch_ms(F.col("ts").try_cast("bigint")).alias("event_time"))
-    plays = plays.withColumn("event_time", F.col("event_time").cast("timestamp"))
-    return (plays.withWatermark("event_time", LATENESS).groupBy(F.window("event_time", "1 hour"))
-            .agg(F.count(F.lit(1)).alias("plays")))
-
-
-def append_counts(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Append the updated windows of one micro-batch with its id; the latest row per
-    window is that window's count."""
-    out = batch.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                       F.col("window.end").cast("timestamp_ntz").alias("window_end"), "plays", F.lit(batch_id).cast("bigint").alias("batch_id"))
-    out.write.mode("append").parquet(table)
+def write_hourly_counts(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Count one micro-batch's plays per event-time hour into a folder named by the batch; a replay replaces it."""
+    hour = F.date_trunc("hour", from_epoch_ms(F.col("ts").try_cast("bigint"))).cast("timestamp_ntz")
+    counts = batch.filter(F.col("page") == "NextSong").groupBy(hour.alias("window_start")).agg(F.count(F.lit(1)).alias("plays"))
+    counts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
 def count_plays_per_hour(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 7,
                          available_now: bool = True):
     """Start (or resume) the hourly count stream; returns the StreamingQuery."""
-    raw = event_stream(spark, landing, files_per_batch)
-    writer = (hourly_counts(raw).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: append_counts(df, batch_id, table)))
+    writer = (event_stream(spark, landing, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: write_hourly_counts(df, batch_id, table)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Final count per hour: the row of the latest micro-batch for each window."""
-    rows = spark.read.parquet(table)
-    latest = rows.groupBy("window_start").agg(F.max_by(F.struct("window_end", "plays"), "batch_id").alias("r"))
-    return latest.select("window_start", F.col("r.window_end").alias("window_end"), F.col("r.plays").cast("bigint").alias("plays"))
+    """Plays per hour over all micro-batches so far; plays without a time are left out."""
+    rows = read_or_empty(spark, table, "window_start TIMESTAMP_NTZ, plays BIGINT, batch_id BIGINT").filter(F.col("window_start").isNotNull())
+    return rows.groupBy("window_start").agg(F.sum("plays").cast("bigint").alias("plays")).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "plays")

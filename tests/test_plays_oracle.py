@@ -34,6 +34,7 @@ CASES = [
     (plays.late_event_impact_job, plays_sql.LATE_EVENT_IMPACT_SQL, False),
     (plays.user_retention_cohorts_job, plays_sql.USER_RETENTION_COHORTS_SQL, False),
     (plays.artist_reach_job, plays_sql.ARTIST_REACH_SQL, False),
+    (plays.song_pair_affinity_job, plays_sql.SONG_PAIR_AFFINITY_SQL, False),
 ]
 
 

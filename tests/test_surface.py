@@ -40,7 +40,7 @@ def test_projection_filter_and_case_helpers(spark, people):
 
 def test_join_helpers(spark, people):
     states = spark.createDataFrame([("SP", "Sao Paulo"), ("RJ", "Rio")], "state string, state_name string")
-    assert R.star_join(people, [(states, "state")], max_broadcast_rows=10).count() == 3
+    assert R.star_join(people, [(states, "state")]).count() == 3
     assert R.join_chain(people, [(states, "state")], "left").count() == 4
     catalog = spark.createDataFrame([("SP", 2, "b"), ("SP", 1, "a"), ("RJ", 5, "c")], "st string, rank int, tag string")
     looked = R.lookup_first(people, catalog, [("state", "st")], ["rank"], ["tag"]).orderBy("id").collect()
