@@ -36,10 +36,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
     """
     groups = near_duplicates(docs, shingle=4, radius=4)
     members = stored(groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("component_id").alias("kept"), F.count("*").alias("rows")), "groups")
-    repeated = members.where((F.col("kept") == F.col("doc_id")) & (F.col("rows") > 1)).select("doc_id")
+    repeated = stored(members.where((F.col("kept") == F.col("doc_id")) & (F.col("rows") > 1)).select("doc_id"), "repeated")
     others = members.where((F.col("kept") != F.col("doc_id")) | (F.col("rows") > 1)).select("doc_id")
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(others, "doc_id", "left_anti").unionByName(once)
+    # The ids to leave out grow with the corpus, so they are always shuffled, never broadcast.
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -35,7 +35,7 @@ from starloom.sources.tables import read_table
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 # Words remembered per task, and the longest of them: a bound on memory, not on what is encoded.
-REMEMBERED_WORDS, REMEMBERED_CHARS, REMEMBERED_PAIRS = 300_000, 48, 1_000_000
+REMEMBERED_WORDS, REMEMBERED_CHARS, REMEMBERED_PAIRS = 150_000, 48, 300_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -182,15 +182,27 @@ class WordCache:
         self.encode_words = encode_words
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.line_starts: dict[str, bytes] = {}
         self.marks = dict(zip(",.", self._packed([",", "."])))
 
     def _packed(self, words: list[str]) -> list[bytes]:
         return [array("i", ids).tobytes() for ids in self.encode_words(words)]
 
     def _recall(self, word: str) -> bytes | None:
-        """Ids of a word met before, or of one plus a comma or full stop, which is a piece of its own."""
-        if (ids := self.older.get(word)) is not None:
+        """Ids of a word met before, alone or followed by a comma, a full stop or a new line; these are pieces of their own."""
+        if (ids := self.known.get(word) or self.older.get(word)) is not None:
             return ids
+        end, _, start = word.partition("\n")
+        if start and end and not end[-1].isspace() and not start[0].isspace() and "\n" not in start:
+            if (ids := self._recall(end)) is None:
+                return None
+            if (first := self.line_starts.get(start)) is None:
+                if len(self.line_starts) >= REMEMBERED_WORDS // 4:
+                    self.line_starts.clear()
+                first = self._packed(["\n" + start])[0]
+                if len(start) <= REMEMBERED_CHARS:
+                    self.line_starts[start] = first
+            return ids + first
         if word[-1:] in self.marks and word[-2:-1].isalpha() and (ids := self.known.get(word[:-1])) is not None:
             return ids + self.marks[word[-1]]
         return None
