@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from starloom.functions.time import date_key, is_weekend, stamp_validity
 from starloom.operators import olap
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.relational import null_safe_condition
 
 
 @dataclass
@@ -189,9 +188,11 @@ def revenue_star_vs_3nf(shop: Shop, star: SalesStar) -> DataFrame:
     a = revenue_title_month_city_3nf(shop).withColumnRenamed("revenue", "revenue_3nf")
     b = revenue_title_month_city_star(star).withColumnRenamed("revenue", "revenue_star")
     keys = ["title", "month", "city"]  # any of them can be NULL, which is one value here
-    j = a.join(b, null_safe_condition(a, b, keys), "full_outer")
+    b = b.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    j = a.join(b, same, "full_outer")
     dec = "decimal(38,2)"
-    return j.select(*[F.coalesce(a[k], b[k]).alias(k) for k in keys], F.col("revenue_3nf").cast(dec).alias("revenue_3nf"),
+    return j.select(*[F.coalesce(k, f"_{k}").alias(k) for k in keys], F.col("revenue_3nf").cast(dec).alias("revenue_3nf"),
                     F.col("revenue_star").cast(dec).alias("revenue_star"),
                     F.coalesce(F.col("revenue_3nf") == F.col("revenue_star"), F.lit(False)).alias("agree"))
 
