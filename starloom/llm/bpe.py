@@ -235,20 +235,25 @@ class WordCache:
         return np.frombuffer(b"".join(parts), np.int32)
 
 
-@functools.lru_cache(maxsize=2)
-def load_encoder(path: str) -> WordCache:
-    """The encoder of a vocabulary file, built once per Python worker."""
-    vocabulary, pieces = Vocabulary(path), regex.compile(PIECES)
-    encoder = BacktrackingEncoder(vocabulary)
+def by_pieces(encode: Callable[[str], list[int]]) -> Callable[[list[str]], list[list[int]]]:
+    """Encode words by cutting each into pieces, as the vocabulary does, and joining what ``encode`` gives for them."""
+    pieces = regex.compile(PIECES)
 
     def encode_words(words: list[str]) -> list[list[int]]:
         return [
-            encoder.encode(word) if word[1:].isalpha() and word[0] == " "
-            else [i for piece in pieces.findall(word) for i in encoder.encode(piece)]
+            encode(word) if word[1:].isalpha() and word[0] == " "
+            else [i for piece in pieces.findall(word) for i in encode(piece)]
             for word in words
         ]
 
-    return WordCache(vocabulary, encode_words)
+    return encode_words
+
+
+@functools.lru_cache(maxsize=2)
+def load_encoder(path: str) -> WordCache:
+    """The encoder of a vocabulary file, built once per Python worker."""
+    vocabulary = Vocabulary(path)
+    return WordCache(vocabulary, by_pieces(BacktrackingEncoder(vocabulary).encode))
 
 
 class OffsetDecoder:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow_tasks import text_slices
-from starloom.llm.bpe import BYTE_VOCABULARY, Vocabulary, WordCache, vocabulary_path
+from starloom.llm.bpe import BYTE_VOCABULARY, Vocabulary, WordCache, by_pieces, byte_symbols, vocabulary_path
 from starloom.llm.shared_files import open_for_reading, writing
 from starloom.session import scratch_path
 from starloom.sources.tables import read_table
@@ -32,16 +32,16 @@ DOCUMENTS_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 @functools.lru_cache(maxsize=2)
 def load_library_encoder(path: str) -> WordCache:
-    """The tokenizers library behind a cache of words, one thread, built once per Python worker."""
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """The merging model of the tokenizers library behind a cache of words, built once per Python worker."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordCache(Vocabulary(path), lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    model = Tokenizer.from_file(path).model
+    symbols = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
+
+    def encode(piece: str) -> list[int]:
+        return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(symbols))]
+
+    return WordCache(Vocabulary(path), by_pieces(encode))
 
 
 class SequenceWriter:
