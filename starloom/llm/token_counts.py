@@ -19,35 +19,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from starloom.llm.arrow_tasks import map_text
-from starloom.llm.bpe import REMEMBERED_CHARS, REMEMBERED_WORDS, Vocabulary, byte_symbols, vocabulary_path
+from starloom.llm.bpe import REMEMBERED_CHARS, Vocabulary, byte_symbols, vocabulary_path
 from starloom.sources.tables import read_table
 
 # Contractions, words, single digits and runs of symbols; white space is dropped.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 WORD_VOCABULARY = "word_bpe_49k.json"
+# Words whose counts a task remembers: a bound on memory, about 60 MB, not on what is counted.
+COUNTED_WORDS = 500_000
 
 
 def count_after_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """Number of symbols left when no adjacent pair has a merge; the lowest rank merges first, then the leftmost."""
     size = left = len(symbols)
     symbols, after, before = list(symbols), list(range(1, size + 1)), list(range(-1, size - 1))
-    heap = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    pair_rank = [ranks.get(pair, -1) for pair in zip(symbols, symbols[1:])] + [-1]  # of each symbol and the one after it
+    heap = [rank * size + at for at, rank in enumerate(pair_rank) if rank >= 0]
     heapq.heapify(heap)
     while heap:
-        _, at, first, second = heapq.heappop(heap)
-        gone = after[at]
-        if symbols[at] != first or gone >= size or symbols[gone] != second:
+        rank, at = divmod(heapq.heappop(heap), size)
+        if pair_rank[at] != rank:
             continue  # one of the two was merged meanwhile
-        symbols[at], symbols[gone] = first + second, ""
+        gone = after[at]
+        symbols[at] = joined = symbols[at] + symbols[gone]
         after[at] = follower = after[gone]
+        pair_rank[at] = pair_rank[gone] = -1
         left -= 1
         if follower < size:
             before[follower] = at
-            if (rank := ranks.get((symbols[at], symbols[follower]))) is not None:
-                heapq.heappush(heap, (rank, at, symbols[at], symbols[follower]))
-        if (leader := before[at]) >= 0 and (rank := ranks.get((symbols[leader], symbols[at]))) is not None:
-            heapq.heappush(heap, (rank, leader, symbols[leader], symbols[at]))
+            if (rank := ranks.get((joined, symbols[follower]), -1)) >= 0:
+                pair_rank[at] = rank
+                heapq.heappush(heap, rank * size + at)
+        if (leader := before[at]) >= 0:
+            pair_rank[leader] = rank = ranks.get((symbols[leader], joined), -1)
+            if rank >= 0:
+                heapq.heappush(heap, rank * size + leader)
     return left
 
 
@@ -63,23 +70,29 @@ class TokenCounter:
         self.symbols = byte_symbols()
         self.known: dict[str, int] = {}
 
+    def _count_piece(self, piece: str) -> int:
+        symbols = list(piece) if piece.isascii() and piece.isprintable() else [self.symbols[b] for b in piece.encode()]
+        symbols[-1] += WORD_END
+        return count_after_merges(symbols, self.ranks)
+
     def _count_word(self, word: str) -> int:
-        word = unicodedata.normalize("NFC", word)
-        word = "".join(map(str.lower, word)) if "Σ" in word else word.lower()
-        total = 0
-        for piece in self.pieces.findall(word):
-            symbols = [self.symbols[b] for b in piece.encode()]
-            symbols[-1] += WORD_END
-            total += count_after_merges(symbols, self.ranks)
-        return total
+        if word.isalpha():
+            return self._count_piece(word)
+        if word[-1] in ",." and word[:-1].isalpha():  # a mark of its own is one token
+            known = self.known.get(word[:-1])
+            return 1 + (self._count_piece(word[:-1]) if known is None else known)
+        return sum(map(self._count_piece, self.pieces.findall(word)))
 
     def _count_plain(self, text: str) -> int:
+        if not text.isascii():  # each capital sigma becomes the same small one, wherever it stands in a word
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        text = text.lower()
         if self._separators.search(text):
-            return self._count_word(text)
+            return sum(map(self._count_piece, self.pieces.findall(text)))
         words = text.split()
         counts = list(map(self.known.get, words))
         if None in counts:
-            if len(self.known) > REMEMBERED_WORDS:
+            if len(self.known) > COUNTED_WORDS:
                 self.known.clear()
             fresh = {w: self._count_word(w) for w in {w for w, n in zip(words, counts) if n is None}}
             self.known.update((w, n) for w, n in fresh.items() if len(w) <= REMEMBERED_CHARS)
