@@ -37,8 +37,11 @@ def load_library_encoder(path: str) -> WordCache:
 
     model = Tokenizer.from_file(path).model
     symbols = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
+    blank = byte_symbols()[32]
 
     def encode(piece: str) -> list[int]:
+        if piece[0] == " " < piece[1:2] and piece.isascii() and piece.isprintable():  # these characters stand for themselves
+            return [token.id for token in model.tokenize(blank + piece[1:])]
         return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(symbols))]
 
     return WordCache(Vocabulary(path), by_pieces(encode))
