@@ -268,6 +268,21 @@ def provider_concentration(fact: DataFrame, k: int = 3) -> DataFrame:
     return out.withColumn("top_share", F.when(F.col("total_liq") != 0, share))
 
 
+def receipts_claimed_twice(expense_rows: DataFrame) -> DataFrame:
+    """Receipts (provider's tax number and receipt number) reimbursed under more than one expense document.
+
+    Repeated lines count once and instalments of one document are one claim;
+    lines without either number are left out. Refunds lower the total.
+    """
+    rows = expense_rows.distinct().select(
+        digits_only("providerDocumentId").alias("provider_document_id"), F.trim("number").alias("receipt_number"), "documentId", "registerId", "liqValue")
+    known = rows.filter((F.col("provider_document_id") != "") & (F.col("receipt_number") != ""))
+    claims = known.groupBy("provider_document_id", "receipt_number").agg(
+        F.count_distinct("documentId").alias("documents"), F.count_distinct("registerId").alias("deputies"),
+        F.sum("liqValue").cast("decimal(38,2)").alias("total_liq"))
+    return claims.filter(F.col("documents") > 1)
+
+
 def row_count_reconcile(expense_rows: DataFrame, exact: bool = False) -> DataFrame:
     """Staged lines (distinct over all columns) against the fact built from them."""
     staging = expense_rows.distinct()
@@ -439,6 +454,10 @@ def provider_concentration_job(spark, root, k: int = 3):
     return provider_concentration(fact_expenses(_t(spark, root, "expense_rows")), k)
 
 
+def receipts_claimed_twice_job(spark, root):
+    return receipts_claimed_twice(_t(spark, root, "expense_rows"))
+
+
 def quality_row_count_reconcile_job(spark, root, exact: bool = False):
     return Q.require(row_count_reconcile(_t(spark, root, "expense_rows"), exact))
 

@@ -127,3 +127,11 @@ t AS (SELECT expenseType, CAST(SUM(liq) AS DECIMAL(38,2)) AS total_liq, COUNT(*)
       FROM r GROUP BY 1)
 SELECT *, CASE WHEN total_liq <> 0 THEN CAST(top_liq AS DOUBLE) / CAST(total_liq AS DOUBLE) END AS top_share FROM t
 """
+
+RECEIPTS_CLAIMED_TWICE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM expense_rows),
+k AS (SELECT regexp_replace(providerDocumentId, '[^0-9]', '', 'g') AS provider_document_id, trim(number) AS receipt_number, documentId, registerId, liqValue FROM r)
+SELECT provider_document_id, receipt_number, COUNT(DISTINCT documentId) AS documents, COUNT(DISTINCT registerId) AS deputies,
+       CAST(SUM(liqValue) AS DECIMAL(38,2)) AS total_liq
+FROM k WHERE provider_document_id <> '' AND receipt_number <> '' GROUP BY 1, 2 HAVING COUNT(DISTINCT documentId) > 1
+"""

@@ -111,3 +111,31 @@ def access_log_status_summary_job(spark, root):
 
 def largest_responses_job(spark, root):
     return largest_responses(parsed_lines(_lines(spark, root)))
+
+
+def visits(parsed: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Group each host's requests into visits, parted by pauses longer than ``pause_minutes``.
+
+    Requests are first joined into visits within each hour, in parallel even for
+    a host with much of the traffic; the few that are left per hour are then
+    joined across hours. Lines without a time belong to no visit.
+    """
+    pause = F.expr(f"INTERVAL {int(pause_minutes)} MINUTES")
+    moments = parsed.filter(F.col("event_time").isNotNull()).groupBy("host", "event_time").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("content_size", F.lit(0))).alias("bytes"))
+
+    def joined(parts: DataFrame, *group) -> DataFrame:
+        in_order = Window.partitionBy("host", *group).orderBy("visit_start")
+        begins = F.coalesce(F.col("visit_start") > F.lag("visit_end").over(in_order) + pause, F.lit(False)).cast("int")
+        numbered = parts.withColumn("_begins", begins).withColumn("_visit", F.sum("_begins").over(in_order))
+        return numbered.groupBy("host", *group, "_visit").agg(
+            F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+
+    parts = moments.select("host", F.col("event_time").alias("visit_start"), F.col("event_time").alias("visit_end"), "requests", "bytes",
+                           F.date_trunc("hour", "event_time").alias("_hour"))
+    return joined(joined(parts, "_hour")).select("host", "visit_start", "visit_end", "requests", "bytes")
+
+
+def access_log_visits_job(spark, root, pause_minutes: int = 30):
+    use_utc(spark)
+    return visits(parsed_lines(read_table(spark, root, "access_log")), pause_minutes)

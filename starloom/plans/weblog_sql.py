@@ -36,3 +36,11 @@ ACCESS_LOG_STATUS_SUMMARY_SQL = _PARSED + """
         FROM parsed GROUP BY 1, 2)
 SELECT hour, response_code, requests, bytes, requests / SUM(requests) OVER (PARTITION BY hour) AS share FROM c
 """
+
+ACCESS_LOG_VISITS_SQL = _PARSED + """
+, b AS (SELECT *, COALESCE(event_time > LAG(event_time) OVER (PARTITION BY host ORDER BY event_time) + INTERVAL 30 MINUTES, FALSE) AS begins
+        FROM parsed WHERE event_time IS NOT NULL),
+v AS (SELECT *, SUM(begins::INT) OVER (PARTITION BY host ORDER BY event_time) AS visit FROM b)
+SELECT host, MIN(event_time) AS visit_start, MAX(event_time) AS visit_end, COUNT(*) AS requests, CAST(SUM(COALESCE(content_size, 0)) AS BIGINT) AS bytes
+FROM v GROUP BY host, visit
+"""
