@@ -66,19 +66,23 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = Fals
 
 
 def stage_delimited(spark: SparkSession, path: str, schema, sep: str = ",", skip_header: bool = False, quote: str = '"',
-                    date_format: str | None = None, time_format: str | None = None, keep_empty_strings: bool = True) -> DataFrame:
+                    date_format: str | None = None, time_format: str | None = None, keep_empty_strings: bool = True,
+                    line_breaks_in_text: bool = False) -> DataFrame:
     """Typed, positional bulk load of delimited text.
 
     Fields are read as text (the i-th field feeds the i-th column) and then
     cast. Spark's reader turns an empty field into NULL; with
     ``keep_empty_strings`` an empty field stays ``''`` in string columns, as a
-    bulk loader keeps it, and is NULL in typed columns.
+    bulk loader keeps it, and is NULL in typed columns. Files whose quoted text
+    holds line breaks are read whole, one task each.
     """
     target = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in target.fields])
     reader = spark.read.schema(text).option("sep", sep).option("header", skip_header).option("quote", quote).option("escape", quote)
     if keep_empty_strings:
         reader = reader.option("nullValue", "\u0000")
+    if line_breaks_in_text:
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
     raw = reader.option("mode", "FAILFAST").csv(path)
     cols = []
     for f in target.fields:
