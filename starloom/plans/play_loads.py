@@ -77,18 +77,21 @@ def stage_events(raw: DataFrame, path: str) -> tuple[DataFrame, int]:
 
 # --------------------------------------------------------------------------- lookup
 
-def lookup_dimensions(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """Dimensions keeping the first row per key: users by earliest play, songs by
-    song_id, artists by artist_id, time by start_time (weekday Monday = 0)."""
+def catalog_dimensions(catalog: DataFrame) -> dict[str, DataFrame]:
+    """Songs and artists, keeping the first row per id."""
     songs = K.pick_per_key(P.dim_songs(catalog), ["song_id"], ["title", "artist_id", "year", "duration"], "first")
     return {
-        "users": P.dim_users_first(log),
         "songs": songs.select("song_id", "title", "artist_id", "year", "duration"),
         "artists": P.dim_artists_first(catalog).select("artist_id", "name", "location", "latitude", "longitude"),
-        "time": P.dim_time_plays(log, weekday="monday0"),
     }
 
 
+def lookup_dimensions(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """Dimensions keeping the first row per key: users by earliest play, songs by
+    song_id, artists by artist_id, time by start_time (weekday Monday = 0)."""
+    return {"users": P.dim_users_first(log), **catalog_dimensions(catalog), "time": P.dim_time_plays(log, weekday="monday0")}
+
+
 def run_lookup_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     """Write the four dimensions and the fact, require rows in every table, return the fact."""
     dims = lookup_dimensions(log, catalog)
@@ -100,6 +103,43 @@ def run_lookup_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
     return tables["songplays"]
 
 
+# --------------------------------------------------------------------------- daily files
+
+DAILY_USERS_DDL = "user_id BIGINT, first_name STRING, last_name STRING, gender STRING, level STRING, loaded_on DATE"
+
+
+def load_catalog(catalog: DataFrame, out: str) -> None:
+    """Store songs and artists, one row per id, and the songs that plays are looked up in."""
+    tables = {**catalog_dimensions(catalog), "song_lookup": P.one_song_per_key(catalog)}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+
+
+def first_users(plays: DataFrame) -> DataFrame:
+    """One row per user, as of the first play in the earliest daily file that has one."""
+    order = ["file_date", "ts", "sessionId", "itemInSession", "level", "firstName", "lastName", "gender"]
+    first = plays.filter(P.known_user()).groupBy(P.user_id().alias("user_id")).agg(F.min(F.struct(*order)).alias("_f"))
+    return first.select("user_id", *[F.col(f"_f.{source}").alias(name) for name, source in P.USER_ATTRS.items()], F.col("_f.file_date").alias("loaded_on"))
+
+
+def load_daily_files(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
+    """Add the daily files in ``log`` to the star: all their plays, and the users and times not stored yet.
+
+    Files that wait together are loaded in one pass, which gives what loading
+    them one by one in date order would. Stored users and times stay as they
+    are, whatever a later file says. A file that is loaded again replaces its
+    own plays and adds no user or time. Returns the users.
+    """
+    plays = log.filter(P.is_play())
+    fact = P.play_fact_lookup(plays, spark.read.parquet(f"{out}/song_lookup"), keep=["file_date"])
+    fact.hint("rebalance", "file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(f"{out}/songplays")
+    users = read_or_empty(spark, f"{out}/users", DAILY_USERS_DDL)
+    first_users(plays).join(users, "user_id", "left_anti").write.mode("append").parquet(f"{out}/users")
+    times = read_or_empty(spark, f"{out}/time", DIM_DDL["time"])
+    P.dim_time_plays(plays, weekday="monday0").join(times, "start_time", "left_anti").write.mode("append").parquet(f"{out}/time")
+    return read_or_empty(spark, f"{out}/users", DAILY_USERS_DDL)
+
+
 # --------------------------------------------------------------------------- incremental
 
 FACT_DDL = ("songplay_id BIGINT, start_time TIMESTAMP_NTZ, user_id BIGINT, level STRING, song_id STRING, artist_id STRING, "
@@ -381,6 +421,18 @@ def _scratch(spark, label):
     return scratch_path(spark, label)
 
 
+def plays_star_daily_loads_job(spark, root):
+    """Load the catalog, then the daily files, as many at a time as a month has."""
+    log, catalog = _inputs(spark, root)
+    out = _scratch(spark, "plays-star-daily")
+    load_catalog(catalog, out)
+    days = log.select(F.year("file_date").alias("year"), F.month("file_date").alias("month")).distinct().orderBy("year", "month").collect()
+    for period in days:
+        month = (period.year, period.month)
+        users = load_daily_files(spark, log.filter(in_months("file_date", month, month, "date")), out)
+    return users if days else read_or_empty(spark, f"{out}/users", DAILY_USERS_DDL)
+
+
 def plays_star_lookup_load_job(spark, root):
     log, catalog = _inputs(spark, root)
     return run_lookup_load(spark, log, catalog, _scratch(spark, "plays-lookup-star"))

@@ -82,3 +82,11 @@ UNION ALL SELECT 'user_not_digits', COUNT(*) FILTER (WHERE ub) FROM f
 UNION ALL SELECT 'kept', COUNT(*) FILTER (WHERE NOT tb AND NOT ub) FROM f
 UNION ALL SELECT 'set_aside', COUNT(*) FILTER (WHERE tb OR ub) FROM f
 """
+
+PLAYS_STAR_DAILY_LOADS_SQL = """
+WITH p AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY userId ORDER BY file_date, ts, sessionId, itemInSession, level NULLS FIRST,
+                               firstName NULLS FIRST, lastName NULLS FIRST, gender NULLS FIRST) AS n
+  FROM play_log WHERE page = 'NextSong' AND userId <> '')
+SELECT CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level, file_date AS loaded_on FROM p WHERE n = 1
+"""

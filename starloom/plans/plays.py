@@ -152,14 +152,14 @@ def one_song_per_key(catalog: DataFrame) -> DataFrame:
     return best.select("title", "artist_name", "duration", F.col("_s.song_id").alias("song_id"), F.col("_s.artist_id").alias("artist_id"))
 
 
-def play_fact_lookup(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per play, resolved to at most one song and artist (NULL on a miss)."""
+def play_fact_lookup(log: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per play, resolved to at most one song and artist (NULL on a miss); ``keep`` names further log columns."""
     p = log.filter(is_play())
     c = one_song_per_key(catalog)
     joined = p.join(c, _match(p, c, MATCH_FULL), "left")
     return joined.select(
         F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "ts", "song", "artist", "length",
-        c["song_id"], c["artist_id"],
+        c["song_id"], c["artist_id"], *keep,
     )
 
 

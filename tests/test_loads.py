@@ -258,3 +258,33 @@ def test_plays_etl_from_json_for_every_variant(spark, tmp_path):
     # lake: distinct matches on title and duration (the repeated song file collapses);
     # hashed: November's file plays, multiplied per match, unmatched kept.
     assert counts == {"lookup": 5, "incremental": 9, "lake": 6, "hashed": 5}
+
+
+def test_delimited_text_comes_through_unchanged(spark, tmp_path):
+    # Made up for the test: everything that could upset a delimited file.
+    texts = ['a"b', "a;b", "a\\", '\\"', "x\ny", "x\r\ny", "x\ry", " both ", '"', '""', "\\n", "", "#x", ";", "\n", "\t"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    whole = {"sep": ";", "header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.coalesce(1).write.options(**whole).csv(str(tmp_path / "text"))
+    read = S.stage_delimited(spark, str(tmp_path / "text"), "n int, text string", sep=";", skip_header=True, line_breaks_in_text=True)
+    assert [r.text for r in read.orderBy("n").collect()] == texts
+
+
+def test_daily_files_one_by_one_or_together_give_the_same_users(spark, tmp_path):
+    # Made up for the test: a late play (earlier, but in the later file), a changed level, and a user of the second file.
+    day = [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+    plays = [("1", 50, "free", day[0]), ("1", 10, "paid", day[1]), ("2", 60, "paid", day[1]), ("", 70, "free", day[1])]
+    log = spark.createDataFrame(
+        [(u, ts, level, d, "NextSong", 1, 0, "s", "a", 1.0, "F", "L", None) for u, ts, level, d in plays],
+        "userId string, ts long, level string, file_date date, page string, sessionId long, itemInSession int, song string, artist string, "
+        "length double, firstName string, lastName string, gender string")
+    catalog = spark.createDataFrame([(1, "A1", None, None, "", "a", "S1", "s", 1.0, 0)], L.SONG_FILE_DDL)
+    expected = {(1, "free", day[0]), (2, "paid", day[1])}
+    for name, batches in (("single", [[day[0]], [day[1]], [day[1]]]), ("together", [day])):
+        out = str(tmp_path / name)
+        L.load_catalog(catalog, out)
+        for days in batches:
+            users = L.load_daily_files(spark, log.filter(F.col("file_date").isin(days)), out)
+        assert {(r.user_id, r.level, r.loaded_on) for r in users.collect()} == expected and users.count() == 2
+        assert spark.read.parquet(f"{out}/songplays").filter("song_id = 'S1'").count() == 4
+        assert spark.read.parquet(f"{out}/time").count() == 4

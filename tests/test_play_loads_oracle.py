@@ -7,6 +7,7 @@ from tests.compare import check_against_sql, data_dir, duck
 
 CASES = [
     (play_loads.plays_star_lookup_load_job, play_loads_sql.PLAYS_STAR_LOOKUP_LOAD_SQL, False),
+    (play_loads.plays_star_daily_loads_job, play_loads_sql.PLAYS_STAR_DAILY_LOADS_SQL, False),
     (play_loads.plays_lake_load_job, play_loads_sql.PLAYS_LAKE_LOAD_SQL, False),
     (play_loads.plays_hashed_period_load_job, play_loads_sql.PLAYS_HASHED_PERIOD_LOAD_SQL, False),
     (play_loads.plays_monthly_backfill_job, play_loads_sql.PLAYS_MONTHLY_BACKFILL_SQL, False),
