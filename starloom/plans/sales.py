@@ -161,6 +161,32 @@ def read_star(spark, path: str) -> SalesStar:
                      spark.read.parquet(f"{path}/dim_movie"), spark.read.parquet(f"{path}/dim_store"))
 
 
+def with_languages(movies: DataFrame, films: DataFrame, languages: DataFrame) -> DataFrame:
+    """Add ``language`` and ``original_language`` to the film dimension; films without a language are left out.
+
+    ``films`` has film_id, language_id and original_language_id, ``languages`` language_id and name.
+    """
+    ids = films.select(F.col("film_id").cast("bigint").alias("movie_key"), "language_id", "original_language_id")
+    original = languages.select(F.col("language_id").alias("original_language_id"), F.col("name").alias("original_language"))
+    spoken = ids.join(languages.withColumnRenamed("name", "language"), "language_id").join(original, "original_language_id", "left")
+    return movies.join(spoken.select("movie_key", "language", "original_language"), "movie_key")
+
+
+def with_managers(stores: DataFrame, managers: DataFrame) -> DataFrame:
+    """Add ``manager`` from (store_id, name) to the store dimension; stores without a manager are left out."""
+    return stores.join(managers.select(F.col("store_id").cast("bigint").alias("store_key"), F.col("name").alias("manager")), "store_key")
+
+
+def revenue_by_language_and_manager(fact: DataFrame, movies: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue and sales per film language, original language and store manager; a sale counts where its dimension row exists."""
+    films = movies.select("movie_key", "language", "original_language", F.lit(True).alias("_film"))
+    rows = fact.join(films, "movie_key", "left").join(stores.select("store_key", "manager", F.lit(True).alias("_store")), "store_key", "left")
+    members = [("language", "language", "_film"), ("originalLanguage", "original_language", "_film"), ("manager", "manager", "_store")]
+    pairs = F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(c).alias("member"), F.col(has).alias("_has")) for g, c, has in members])
+    sales = rows.select(F.inline(pairs), "sales_amount").filter("_has")
+    return sales.groupBy("grouping", "member").agg(F.sum("sales_amount").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("sales"))
+
+
 def star_foreign_key_report(star: SalesStar) -> DataFrame:
     from starloom.operators.quality import check_foreign_keys
     return check_foreign_keys({
