@@ -1,4 +1,4 @@
-"""Drop lines that a site repeats on a large share of its pages: menus, notices, footers.
+"""Drop lines that a site repeats across its pages: menus, licence notices, footers.
 
 A line's frequency is relative to its site: pages that contain it, divided by
 all pages of the site. Exact copies of a page count once on both sides, so that
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starloom.llm.shared_files import stored
 from starloom.sources.tables import read_table
 
-RATIO, PAGES = 0.05, 5
+# Notices that only some pages carry stand on well under a hundredth of a site. The least number of pages guards small sites.
+RATIO, PAGES = 0.002, 5
 
 
 def line_key(line: Column) -> Column:

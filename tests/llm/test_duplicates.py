@@ -68,6 +68,15 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert cleaned[3].site == "clash" and line_dedup.drop_boilerplate(docs.limit(0)).columns == docs.columns
 
 
+def test_rarer_boilerplate_goes_too(spark):
+    every = {"menu": 10, "notice": 100, "licence": 400, "quote": 800}  # on 400, 40, 10 and 5 of 4,000 pages
+    pages = [(i, "\n".join([f"story {i}", *[line for line, n in every.items() if i % n == 0]]), "large") for i in range(4000)]
+    pages += [(5000 + i, "\n".join([f"tale {i}", *["footer"] * (i < 5), *["saying"] * (i < 4)]), "small") for i in range(20)]
+    cleaned = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    left = {r.line: r["count"] for r in cleaned.selectExpr("explode(split(text, '\n')) line").groupBy("line").count().where("count > 1").collect()}
+    assert left == {"quote": 5, "saying": 4} and cleaned.count() == 4020
+
+
 def test_leaked_items_are_found_in_long_documents(spark, prose):
     items = [(i, prose(12 + 9 * i, 100 + i)) for i in range(8)] + [(20, "too short"), (21, None), (None, prose(30, 1))]
     docs = [(i, prose(4000, i) + " " + items[i][1].upper() + "! " + prose(300, 50 + i)) for i in range(8)]
