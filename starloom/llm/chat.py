@@ -4,7 +4,8 @@ Running totals of turn sizes lay a grid over each conversation. Turns within
 one cell of the grid train together, and a turn across a border trains alone,
 so windows begin and end with whole turns. A window repeats the conversation's
 system turn and the turns just before it, as far as the history allowance
-goes; repeated turns give context but are masked from the loss.
+goes, or the last of them alone if it is larger; repeated turns give context
+but are masked from the loss, and are left out where the budget has no room.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 BUDGET, HISTORY = 2048, 256
+# A blank joins the letter behind it, and a lower-case vowel the letter next to it; all other characters stand alone.
+PIECE = r"(?s) ?(?:[a-z][aeiou]|[aeiou][a-z]|[A-Za-z])|."
 
 
 def escape(text: Column) -> Column:
@@ -26,8 +29,14 @@ def unescape(text: Column) -> Column:
 
 
 def turn_size(role: Column, text: Column) -> Column:
-    """Approximate tokens of a turn: words, single marks, and three for the template."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + 3
+    """Tokens of a turn, rather too many than too few: pieces of a letter or two, and each byte beyond ASCII.
+
+    Byte-pair vocabularies have longer tokens for common words, but none of
+    their tokens can be counted on in names, codes or rarer scripts. Each of the
+    three template marks is one token.
+    """
+    pieces = lambda part: F.regexp_count(part, F.lit(PIECE)) + F.octet_length(part) - F.length(part)
+    return pieces(escape(role)) + pieces(escape(text)) + 3
 
 
 def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, size=turn_size) -> DataFrame:
@@ -48,11 +57,12 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     placed = sized.withColumn("position", F.row_number().over(in_order))
     leads = (F.col("position") == 1) & (F.col("role") == "system")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turn = F.struct("role", "text", "size")
+    turn = F.struct("role", "text", "size", "start")
     placed = (
         placed.withColumn("leads", leads)
         .withColumn("start", F.sum(F.when(F.col("leads"), 0).otherwise(F.col("size"))).over(so_far) - F.when(F.col("leads"), 0).otherwise(F.col("size")))
         .withColumn("system", F.first(F.when(F.col("leads"), turn)).over(so_far))
+        .withColumn("last", F.lag(F.when(~F.col("leads"), turn)).over(in_order))
     )
     room = F.greatest(F.lit(budget - history) - F.coalesce(F.col("system.size"), F.lit(0)), F.lit(1))
     cell = F.floor(F.col("start") / room)
@@ -60,13 +70,17 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     recent = Window.partitionBy("conv_id").orderBy("start").rangeBetween(-history, -1)
     placed = placed.withColumn("window", F.when(F.col("leads"), 0).otherwise(2 * cell + across.cast("int")))
     placed = placed.withColumn("before", F.collect_list(F.when(~F.col("leads"), turn)).over(recent))
+    placed = placed.withColumn("before", F.when((F.size("before") == 0) & F.col("last").isNotNull(), F.array("last")).otherwise(F.col("before")))
     windows = placed.groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(F.struct("position", "role", "text"))).alias("new"),
         F.min_by("before", F.when(~F.col("leads"), F.col("position"))).alias("before"),
         F.max(F.when(~F.col("leads"), F.col("system"))).alias("system"), F.bool_or("leads").alias("has_lead"),
+        F.min(F.when(~F.col("leads"), F.col("start"))).alias("first"), F.sum(F.when(~F.col("leads"), F.col("size"))).alias("fresh"),
     )
+    spare = F.lit(budget) - F.col("fresh") - F.coalesce(F.col("system.size"), F.lit(0))
+    windows = windows.withColumn("before", F.filter("before", lambda t: t["start"] >= F.col("first") - spare))
     plain = lambda turns: F.transform(turns, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    system = F.when(F.col("system").isNotNull() & ~F.col("has_lead"), F.array("system")).otherwise(F.slice(F.array("system"), 1, 0))
+    system = F.when(F.col("system").isNotNull() & ~F.col("has_lead") & (spare >= 0), F.array("system")).otherwise(F.slice(F.array("system"), 1, 0))
     windows = windows.select("conv_id", "window", plain(F.concat(system, F.coalesce("before", F.slice(F.array("system"), 1, 0)))).alias("old"), plain("new").alias("new"))
     written = F.transform(F.concat("old", "new"), lambda t: F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT), escape(t["text"]), F.lit(END)))
     windows = windows.withColumn("turns", written)

@@ -1,11 +1,13 @@
 """Outliers, quality rules, chat windows and the corpus pipeline on made-up rows."""
 
+import random
 from collections import Counter
 
 import corpus_pipeline
 import pytest
+from tokenizers import Tokenizer
 
-from starloom.llm import chat, outliers, quality_rules
+from starloom.llm import bpe, chat, outliers, quality_rules
 from starloom.llm.text_statistics import NAMES, statistics
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, n_words string"
@@ -68,6 +70,22 @@ def test_windows_hold_each_turn_once_and_respect_the_budget(spark, prose):
     assert chat.audit_windows(windows.limit(0)).count() == 0
 
 
+def test_windows_fit_the_budget_by_a_real_tokenizer(spark, prose):
+    # Made-up conversations: words, Chinese without blanks, signs of several bytes, and letters at random.
+    rng = random.Random(3)
+    scripts = [lambda n, i: prose(n, i), lambda n, i: "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(n)),
+               lambda n, i: "é😀 " * (n // 3), lambda n, i: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=2 * n))]
+    rows = [(c, i, ("user", "assistant")[i % 2], make(60 + 40 * (i % 5), i)) for c, make in enumerate(scripts) for i in range(30)]
+    rows += [(9, 0, "system", prose(60, 1)), (9, 1, "user", prose(30, 2)), (9, 2, "assistant", prose(560, 3)), (9, 3, "user", prose(100, 4)), (9, 4, "assistant", prose(100, 5))]
+    rows += [(8, 0, "user", prose(170, 6)), (8, 1, "assistant", prose(500, 7))]
+    windows = chat.format_windows(spark.createDataFrame(rows, TURNS)).collect()
+    tokenizer = Tokenizer.from_file(bpe.vocabulary_path(bpe.BYTE_VOCABULARY))
+    tokenizer.add_special_tokens([chat.TURN, chat.TEXT, chat.END])
+    sizes = [len(tokenizer.encode(w.formatted).ids) for w in windows]
+    assert max(sizes) <= chat.BUDGET and sum(len(w.formatted) for w in windows) >= sum(len(r[3]) for r in rows)
+    assert sorted(w.n_repeated for w in windows if w.conv_id == 8) == [0, 1]  # the long answer still sees its question
+
+
 def test_pipeline_keeps_one_clean_copy_of_everything(spark, tmp_path, prose):
     rows = [(i, f"{prose(200, i)}\n{prose(100, 500 + i)}", "xx", "s", 0) for i in range(80)]
     rows += [(100, rows[5][1], "xx", "s", 0), (6, rows[6][1], "xx", "s", 0), (101, prose(50, 77) + " " + prose(30, 999), "xx", "s", 0), (None, prose(90, 5000), None, None, None)]
