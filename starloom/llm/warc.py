@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow_tasks import text_slices
@@ -65,18 +65,23 @@ def record(kind: str, capture: int | None, url: str | None, time: dt.datetime, p
     return packer.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def payload_of_row() -> Column:
+    """The bytes of a page's html; none for null."""
+    return F.coalesce(F.col("html"), F.lit("")).cast("binary")
+
+
 def stored_once(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Captures whose payload another capture stores: (page_id, refers_to).
+    """Captures whose payload another capture stores: (page_id, digest, refers_to).
 
     Of equal payloads of at least ``min_bytes`` bytes the capture with the
     largest page_id is the response, together with rows that repeat its id.
     """
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    payload = payload_of_row()
     digests = pages.where(F.col("page_id").isNotNull()).select("page_id", F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest"))
     digests = digests.where(F.col("size") >= min_bytes).select("page_id", "digest")
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"))
     shared = shared.where(F.col("refers_to") > F.col("first")).drop("first")
-    return digests.join(shared, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to").distinct()
+    return digests.join(shared, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, time: dt.datetime = CRAWL_TIME) -> list[str]:
@@ -89,7 +94,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, time: dt.d
     revisits = stored_once(pages, min_bytes)
     revisits.write.parquet(f"{folder}/revisits")  # a table of known size, which the join below can plan for
     revisits = pages.sparkSession.read.parquet(f"{folder}/revisits")
-    planned = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    # An id may repeat with another payload, which then is no revisit.
+    planned = pages.withColumn("digest", F.sha1(payload_of_row())).join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for part in text_slices(batches, 2) for row in part.to_pylist())

@@ -23,6 +23,15 @@ def test_equal_payloads_are_stored_once(spark, tmp_path):
     assert warc.archive_pages(pages.limit(0), str(tmp_path / "c")).count() == 0
 
 
+def test_repeated_ids_with_other_payloads_are_stored(spark, tmp_path):
+    rows = [(1, "http://a.example", "shared"), (1, "http://a.example", "alone"), (2, "http://b.example", "shared"), (1, "http://a.example", "also"), (3, "http://c.example", "also")]
+    index = warc.archive_pages(spark.createDataFrame([(*r, "clash") for r in rows], PAGES), str(tmp_path / "a")).collect()
+    found = sorted((r.page_id, r.record_type, r.refers_to or 0, r.payload_digest) for r in index)
+    digest = {text: warc.payload_digest(text.encode()) for text in ("shared", "alone", "also")}
+    assert found == sorted([(1, "revisit", 2, digest["shared"]), (1, "response", 0, digest["alone"]), (1, "revisit", 3, digest["also"]),
+                            (2, "response", 0, digest["shared"]), (3, "response", 0, digest["also"])])
+
+
 def test_loser_tree_merges_like_sorting():
     rng = random.Random(1)
     for sources in range(1, 12):
