@@ -15,7 +15,7 @@ from starloom.llm.decontaminate import contaminated
 from starloom.llm.line_dedup import drop_boilerplate
 from starloom.llm.quality_rules import keep_good
 from starloom.llm.shared_files import stored
-from starloom.llm.simhash import near_duplicates
+from starloom.llm.simhash import linked_documents, with_fingerprint
 from starloom.sources.tables import read_table
 
 
@@ -32,13 +32,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of every group of near duplicates keep the document with the smallest id, once even if its row repeats.
 
-    Rows without an id belong to no group and stay.
+    Texts of different groups that share an id are documents of their own. Rows
+    without an id belong to no group and stay.
     """
-    groups = near_duplicates(docs, shingle=4, radius=4)
-    members = stored(groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("component_id").alias("kept"), F.count("*").alias("rows")), "groups")
-    repeated = stored(members.where((F.col("kept") == F.col("doc_id")) & (F.col("rows") > 1)).select("doc_id"), "repeated")
+    groups = stored(linked_documents(docs, shingle=4, radius=4).where(F.col("doc_id").isNotNull()), "linked")
+    members = stored(groups.groupBy("doc_id").agg(F.min("component_id").alias("kept"), F.count("*").alias("rows")), "groups")
+    firsts = groups.where(F.col("component_id") == F.col("doc_id")).select(
+        "doc_id", F.col("fingerprint").alias("first_fingerprint"), F.col("component").alias("first_component"))
+    repeated = stored(firsts.join(members.where("rows > 1"), "doc_id", "left_semi").distinct(), "repeated")
     others = members.where((F.col("kept") != F.col("doc_id")) | (F.col("rows") > 1)).select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    marked = with_fingerprint(docs.join(repeated, "doc_id", "left_semi"), 4, out="first_fingerprint")
+    once = marked.join(repeated, ["doc_id", "first_fingerprint"]).dropDuplicates(["doc_id", "first_component"]).select(*[f"`{c}`" for c in docs.columns])
     # The ids to leave out grow with the corpus, so they are always shuffled, never broadcast.
     return docs.join(others.hint("merge"), "doc_id", "left_anti").unionByName(once)
 

@@ -102,10 +102,16 @@ def fingerprint_links(prints: DataFrame, radius: int, block: int = BLOCK) -> Dat
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """Group documents (doc_id, text) as ``linked_documents`` does; returns doc_id, fingerprint and component_id."""
+    return linked_documents(docs, shingle, radius).drop("component")
+
+
+def linked_documents(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     """Group documents (doc_id, text) whose fingerprints are linked by steps of at most ``radius`` bits.
 
-    Returns doc_id, fingerprint and component_id, the smallest doc_id that can
-    be reached, for every row. Texts without words share the fingerprint zero
+    Returns doc_id, fingerprint, component and component_id, the smallest doc_id
+    that can be reached, for every row. Groups differ in component even if an
+    id that repeats is the smallest of both. Texts without words share the fingerprint zero
     and are linked like any others. Rows without a doc_id take part in no
     group; their component_id is null.
     """
@@ -114,9 +120,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     reached = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     placed = distinct.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = placed.join(least, "component").select("fingerprint", "component_id")
+    named = placed.join(least, "component").select("fingerprint", "component", "component_id")
     joined = prints.join(named, "fingerprint", "left")
-    return joined.select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+    return joined.select("doc_id", "fingerprint", "component", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def near_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:

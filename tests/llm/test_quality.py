@@ -86,6 +86,13 @@ def test_windows_fit_the_budget_by_a_real_tokenizer(spark, prose):
     assert sorted(w.n_repeated for w in windows if w.conv_id == 8) == [0, 1]  # the long answer still sees its question
 
 
+def test_unrelated_texts_that_share_an_id_both_stay(spark, prose):
+    a, b, c = prose(300, 1), prose(300, 2), prose(300, 3)
+    rows = [(7, a), (7, a + " end"), (7, b), (7, c), (3, c), (8, b), (9, prose(300, 4)), (None, a)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text[:20]) for r in kept) == sorted([(0, a[:20]), (3, c[:20]), (7, a[:20]), (7, b[:20]), (9, rows[6][1][:20])])
+
+
 def test_pipeline_keeps_one_clean_copy_of_everything(spark, tmp_path, prose):
     rows = [(i, f"{prose(200, i)}\n{prose(100, 500 + i)}", "xx", "s", 0) for i in range(80)]
     rows += [(100, rows[5][1], "xx", "s", 0), (6, rows[6][1], "xx", "s", 0), (101, prose(50, 77) + " " + prose(30, 999), "xx", "s", 0), (None, prose(90, 5000), None, None, None)]
