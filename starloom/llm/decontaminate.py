@@ -6,7 +6,8 @@ for each size class documents are cut into overlapping windows of twice that
 size: a window around the item then shares a fair part of its shingles, and one
 of many minimum hashes is all but sure to agree. Each agreement names a
 candidate, which counts only if the document really contains the item's
-five-word shingles.
+five-word shingles. An item of a single shingle is sought by that shingle, as a
+window around it would hold too many others.
 
 Two bitmaps of fixed size, one of the items' minimum hashes and one of their
 shingles, go to every task, so that documents that resemble no item send
@@ -29,7 +30,7 @@ from starloom.llm.simhash import shingle_hashes
 from starloom.sources.tables import read_table
 
 SHINGLE, CONTAINED = 5, 0.8
-HASHES, LEAST_SIZE = 64, 8
+HASHES, LEAST_SIZE, SINGLE = 64, 8, 1
 # Odd factors; multiplying by one puts all 64-bit hashes into another order.
 FACTORS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 BITMAP_BITS = 25
@@ -58,7 +59,7 @@ def bit_of(values: np.ndarray) -> np.ndarray:
 
 def band(values: np.ndarray, size: int) -> np.ndarray:
     """Tell the minima of different hash orders and size classes apart."""
-    return values ^ (np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(size))
+    return values ^ (np.arange(1, values.shape[-1] + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(size))
 
 
 def sketch_items(items: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def sketch_items(items: DataFrame) -> DataFrame:
                 if len(words) < SHINGLE:
                     continue
                 hashes = shingle_hashes(words, SHINGLE)
-                size = max(LEAST_SIZE, 1 << (len(hashes) - 1).bit_length())
+                size = max(LEAST_SIZE, 1 << (len(hashes) - 1).bit_length()) if (hashes != hashes[0]).any() else SINGLE
                 least = band(minima(hashes, len(hashes)).min(axis=0), size)
                 shingles = sorted({b" ".join(words[i:i + SHINGLE]).decode() for i in range(len(hashes))})
                 rows.append({"item_id": item, "size": size, "shingles": shingles, "bits": sorted(set(bit_of(hashes).tolist())),
@@ -102,7 +103,8 @@ def among(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 def suspects(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Documents that may hold an item: doc_id, the agreeing minima, and the shingles that may be an item's."""
     context = docs.sparkSession.sparkContext
-    sizes = sorted(r.size for r in sketches.select("size").distinct().collect())  # powers of two: a few dozen at most
+    classes = {r.size for r in sketches.select("size").distinct().collect()}  # powers of two: a few dozen at most
+    sizes = sorted(classes - {SINGLE})
     least, shingles = context.broadcast(bitmap(sketches, "minima_bits")), context.broadcast(bitmap(sketches, "bits"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +112,17 @@ def suspects(docs: DataFrame, sketches: DataFrame) -> DataFrame:
             rows = []
             for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 words = words_of(text)
-                if len(words) < SHINGLE or not sizes:
+                if len(words) < SHINGLE or not classes:
                     continue
                 hashes = shingle_hashes(words, SHINGLE)
                 known = np.flatnonzero(among(shingles.value, hashes))
                 if not len(known):
                     continue
-                runs, found = minima(hashes, sizes[0]), set()
+                found = set()
+                if SINGLE in classes:
+                    alone = band((hashes[known] * FACTORS[0])[:, None], SINGLE)
+                    found.update(alone[among(least.value, alone)].view(np.int64).tolist())
+                runs = minima(hashes, sizes[0]) if sizes else None
                 for size in sizes:
                     folded = np.minimum.reduceat(runs, np.arange(0, len(runs), size // sizes[0]), axis=0)
                     windows = band(np.minimum(folded, np.concatenate([folded[1:], folded[-1:]])), size)

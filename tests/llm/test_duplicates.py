@@ -88,6 +88,13 @@ def test_leaked_items_are_found_in_long_documents(spark, prose):
     assert decontaminate.contaminated(frame, bench.limit(0)).count() == 0 and decontaminate.contaminated(frame.limit(0), bench).count() == 0
 
 
+def test_items_of_one_shingle_are_never_missed(spark, prose):
+    items = [(0, "Quick zebras jump over fences"), (1, "la la la la la la la")]
+    docs = [(i, f"{prose(60, i)} {items[i % 2][1]} {prose(60, 9000 + i)}") for i in range(4000)]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 2) for i in range(4000)]
+
+
 def test_window_minima_are_those_of_the_runs():
     hashes = np.random.default_rng(1).integers(0, 1 << 63, 40_000, np.uint64)
     runs = decontaminate.minima(hashes, 16)
