@@ -47,6 +47,26 @@ def map_text(df: DataFrame, text: str, out: str, kind: DataType, make: Callable[
     return kept.mapInArrow(run, schema)
 
 
+def replace_text(df: DataFrame, text: str, fields: list[StructField], make: Callable[[], Callable[[list], list[pa.Array]]], limit: int = SLICE_BYTES) -> DataFrame:
+    """Replace the string column ``text`` by the columns ``fields``, all computed from it in one pass.
+
+    ``make`` runs once per task and returns the function from a list of texts
+    (None where null) to one Arrow array per field. Columns already named like
+    the new ones are replaced.
+    """
+    names = {text, *(f.name for f in fields)}
+    kept = [c for c in df.columns if c not in names]
+    schema = StructType([df.schema[c] for c in kept] + fields)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apply = make()
+        for part in text_slices(batches, len(kept), limit):
+            columns = [part.column(i) for i in range(len(kept))]
+            yield pa.RecordBatch.from_arrays([*columns, *apply(part.column(len(kept)).to_pylist())], names=schema.names)
+
+    return df.select(*[f"`{c}`" for c in kept], f"`{text}`").mapInArrow(run, schema)
+
+
 def list_array(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """One Arrow list per numpy array."""
     offsets = np.zeros(len(parts) + 1, np.int32)
