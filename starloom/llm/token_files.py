@@ -10,7 +10,6 @@ document list, names the documents of the file and their lengths.
 
 from __future__ import annotations
 
-import functools
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -20,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow_tasks import text_slices
-from starloom.llm.bpe import BYTE_VOCABULARY, Vocabulary, WordCache, by_pieces, byte_symbols, vocabulary_path
+from starloom.llm.bpe import BYTE_VOCABULARY, vocabulary_path
+from starloom.llm.matrix_bpe import load_encoder
 from starloom.llm.shared_files import open_for_reading, writing
 from starloom.session import scratch_path
 from starloom.sources.tables import read_table
@@ -30,23 +30,6 @@ FILES_SCHEMA = "file string, first_id long, n_documents long, n_tokens long"
 DOCUMENTS_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 
-@functools.lru_cache(maxsize=2)
-def load_library_encoder(path: str) -> WordCache:
-    """The merging model of the tokenizers library behind a cache of words, built once per Python worker."""
-    from tokenizers import Tokenizer
-
-    model = Tokenizer.from_file(path).model
-    symbols = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
-    blank = byte_symbols()[32]
-
-    def encode(piece: str) -> list[int]:
-        if piece[0] == " " < piece[1:2] and piece.isascii() and piece.isprintable():  # these characters stand for themselves
-            return [token.id for token in model.tokenize(blank + piece[1:])]
-        return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(symbols))]
-
-    return WordCache(Vocabulary(path), by_pieces(encode))
-
-
 class SequenceWriter:
     """Cuts a flow of ids into sequences of one length and writes them in batches."""
 
@@ -89,8 +72,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, length: int
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_library_encoder(vocabulary)
-        kind = np.uint16 if max(encoder.special.values(), default=0) < 1 << 16 and end_id < 1 << 16 else np.uint32
+        encoder, end = load_encoder(vocabulary), np.int32(end_id).tobytes()
+        kind = np.uint16 if max(encoder.padding, end_id + 1) <= 1 << 16 else np.uint32
         path, first, documents, tokens = f"{folder}/tokens-{uuid.uuid4().hex}.arrows", None, 0, 0
         listed = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
         parts = text_slices(batches, 1)
@@ -102,8 +85,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, length: int
             first = part.column(0)[0].as_py()
             while part is not None:
                 sizes = []
-                for text in part.column(1).to_pylist():
-                    ids = np.append(encoder.encode(text), np.int32(end_id))
+                for packed in encoder.encode(part.column(1).to_pylist()):
+                    ids = np.frombuffer(packed + end, np.int32)
                     writer.add(ids)
                     sizes.append(len(ids))
                 names.write_batch(pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64())], schema=listed))
