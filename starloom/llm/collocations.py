@@ -6,12 +6,14 @@ its last word and last two words are counted as shorter runs. The count of a
 shorter phrase then is what flows out of its node, those piece ends included.
 
 Words rarer than the least count can't be part of a phrase. They end a piece,
-as punctuation does, which keeps most runs that occur once off the network. Chains of nodes with one way in and one
-way out are compacted into paths, all of whose runs have the same count.
+as punctuation does, which keeps many runs that occur once off the network.
+There the commonest words go by short codes. Chains of nodes with one way in and
+one way out are compacted into paths, all of whose runs have the same count.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -19,8 +21,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow_tasks import text_slices
@@ -29,8 +31,11 @@ from starloom.sources.tables import read_table
 
 LEAST_COUNT, TOP, UNKNOWN = 10, 2000, "und"
 SLICE_BYTES = 8 << 20
-# Words share 2**27 places in a table of counts, however many there are; a shared place can only keep a rare word in.
+# Frequent words share 2**27 places in a bitmap, however many there are; a shared place can only keep a rare word in.
 PLACE_BITS, BLOCK_BITS = 27, 17
+SEED = 42  # of Spark's xxhash64
+# At most this many words have codes; all others stand for themselves, behind a mark that no code has.
+MOST_CODES, MARK = 1 << 19, "~"
 TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 RANKING_SLICES = 64
 
@@ -46,48 +51,74 @@ def words_by_language(part: pa.RecordBatch) -> Iterator[tuple[str, pa.Dictionary
         yield lang, pa.array(tokens, pa.binary()).dictionary_encode()
 
 
-def places(lang: str, words: pa.Array) -> np.ndarray:
-    """Each word's place in the table of counts."""
-    start = lang.encode() + b" "
-    return np.fromiter((xxhash.xxh64_intdigest(start + w) for w in words.to_pylist()), np.uint64, len(words)) >> np.uint64(64 - PLACE_BITS)
-
-
-def count_places(texts: DataFrame) -> DataFrame:
-    """Words per place of the table of counts: lang, place, n."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs: lang, word, n."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SLICE_BYTES):
             for lang, words in words_by_language(part):
                 counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-                counts[pc.index(words.dictionary, b".").as_py()] = 0
-                at = places(lang, words.dictionary)[counts > 0].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[counts > 0])], names=["lang", "place", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(counts), pa.string()), words.dictionary.cast(pa.string()), pa.array(counts)], names=["lang", "word", "n"])
 
-    return texts.mapInArrow(run, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "lang string, word string, n long").where("word != '.'").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
 def frequent_places(counts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of fixed size with the places that hold ``least`` words or more."""
+    """A bitmap of fixed size with the places of all words that occur ``least`` times or more."""
     def pack(groups: pa.Table) -> pa.Table:
         bits = np.zeros(1 << BLOCK_BITS, bool)
         bits[groups.column("place").to_numpy() & ((1 << BLOCK_BITS) - 1)] = True
         return pa.table({"block": [groups.column("block")[0].as_py()], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    full = counts.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    blocks = full.select(F.shiftright("place", BLOCK_BITS).alias("block"), "place").groupBy("block").applyInArrow(pack, "block long, bits binary")
+    place = F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", "lang", "word")), 64 - PLACE_BITS)
+    blocks = counts.where(F.col("n") >= least).select(place.alias("place")).distinct().select(F.shiftright("place", BLOCK_BITS).alias("block"), "place").groupBy("block").applyInArrow(pack, "block long, bits binary")
     out = np.zeros((1 << (PLACE_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
     for row in blocks.collect():
         out[row.block] = np.frombuffer(row.bits, np.uint8)
     return out.ravel()
 
 
-def longest_runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Runs of three words and, at the end of pieces, of one and two: lang, run (words joined by blanks), n."""
+class WordCodes:
+    """Short codes for the commonest words, the shortest for the most frequent of them."""
+
+    def __init__(self, counts: DataFrame, most: int = MOST_CODES):
+        size = F.floor(F.log2("n"))
+        classes = counts.groupBy("word").agg(F.sum("n").alias("n")).groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect()
+        taken, least = 0, 64
+        for row in sorted(classes, reverse=True):  # whole classes of frequency, as many as fit
+            if (taken := taken + row.words) > most:
+                break
+            least = row.size
+        common = counts.groupBy("word").agg(F.sum("n").alias("n")).where(size >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+        self.words = common.column("word").combine_chunks().cast(pa.string())
+        digits = [chr(c) for c in range(33, 126)]
+        lengths = (itertools.product(digits, repeat=n) for n in itertools.count(1))
+        self.codes = pa.array(["".join(code) for code in itertools.islice(itertools.chain.from_iterable(lengths), len(self.words))], pa.string())
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        return pc.coalesce(self.codes.take(pc.index_in(words, self.words)), pc.binary_join_element_wise(MARK, words, ""))
+
+    def decode(self, phrases: pa.Array) -> pa.Array:
+        """Turn phrases of codes and marked words, joined by blanks, into plain ones."""
+        split = pc.split_pattern(phrases, " ")
+        parts = split.flatten()
+        words = pc.coalesce(self.words.take(pc.index_in(parts, self.codes)), pc.utf8_slice_codeunits(parts, 1))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, words), " ")
+
+
+def longest_runs(texts: DataFrame, frequent: np.ndarray, codes: Broadcast) -> DataFrame:
+    """Runs of three words and, at the end of pieces, of two and one: run, n.
+
+    A run is its language and the codes of its words, joined by blanks: one short text to shuffle and to compare.
+    """
     table = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SLICE_BYTES):
             for lang, words in words_by_language(part):
-                at = places(lang, words.dictionary)
+                start = lang.encode() + b" "
+                hashes = (xxhash.xxh64_intdigest(start + w, SEED) for w in words.dictionary.to_pylist())
+                at = np.fromiter(hashes, np.uint64, len(words.dictionary)) >> np.uint64(64 - PLACE_BITS)
                 kept = table.value[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1 == 1
                 kept[pc.index(words.dictionary, b".").as_py()] = False
                 number = np.where(kept, np.cumsum(kept), 0)  # 0 ends a piece
@@ -96,39 +127,45 @@ def longest_runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 third, size = np.where(second > 0, ids[2:], 0), int(kept.sum()) + 1
                 pairs, pair = np.unique((first * size + second)[first > 0], return_inverse=True)
                 runs, n = np.unique(pair * size + third[first > 0], return_counts=True)
-                names = pc.filter(words.dictionary, pa.array(kept)).cast(pa.string())
+                names = codes.value.encode(pc.filter(words.dictionary, pa.array(kept)).cast(pa.string()))
                 name = lambda numbers: names.take(pa.array(numbers - 1, mask=numbers == 0))
                 pair, third = pairs[runs // size], runs % size
-                text = pc.binary_join_element_wise(name(pair // size), name(pair % size), name(third), " ", null_handling="skip")
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), text, pa.array(n)], names=["lang", "run", "n"])
+                joined = pc.binary_join_element_wise(pa.scalar(lang), name(pair // size), name(pair % size), name(third), " ", null_handling="skip")
+                yield pa.RecordBatch.from_arrays([joined, pa.array(n)], names=["run", "n"])
 
-    return texts.mapInArrow(run, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def word(run: str, number: int) -> Column:
-    return F.split_part(F.col(run), F.lit(" "), F.lit(number))
+    """A word of a run; number 0 is the language. Empty behind the end."""
+    return F.split_part(F.col(run), F.lit(" "), F.lit(number + 1))
+
+
+def first_words(run: str, count: int) -> Column:
+    """The language and the first words of a run."""
+    return F.substring_index(run, " ", count + 1)
 
 
 def compact_paths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join edges (lang, run, n) that meet in nodes without another way in or out into paths: lang, words, n.
+    """Join edges (run, n) that meet in nodes without another way in or out into paths: lang, words, n.
 
-    ``nodes`` has lang, pair, flow, and the weight and the first word of the heaviest edge into it (most_in, before)
-    and the weight of the heaviest one out of it (most_out). Each edge points to the one before it; pointers are
-    doubled until all reach the heads of their paths, in as many rounds as a path's length has binary digits. No path
-    is longer than a piece of text, and none is closed, as every piece has an end.
+    ``nodes`` has pair (a run of two words), flow, and the weight and the first word of the heaviest edge into it
+    (most_in, before) and the weight of the heaviest one out of it (most_out). Each edge points to the one before it;
+    pointers are doubled until all reach the heads of their paths, in as many rounds as a path's length has binary
+    digits. No path is longer than a piece of text, and none is closed, as every piece has an end.
     """
-    inner = nodes.where("most_in = flow and most_out = flow").select("lang", F.col("pair").alias("start"), F.concat_ws(" ", "before", "pair").alias("head"))
-    edges = edges.withColumn("start", F.substring_index("run", " ", 2))
-    linked = edges.join(inner, ["lang", "start"], "left").select("lang", "run", "n", F.coalesce("head", "run").alias("head"), F.col("head").isNotNull().cast("int").alias("steps"))
-    linked = stored(linked, "linked-runs")
+    inner = nodes.where("most_in = flow and most_out = flow").select(
+        F.col("pair").alias("start"), F.concat_ws(" ", word("pair", 0), "before", word("pair", 1), word("pair", 2)).alias("head"))
+    linked = edges.withColumn("start", first_words("run", 2)).join(inner, "start", "left")
+    linked = stored(linked.select("run", "n", F.coalesce("head", "run").alias("head"), F.col("head").isNotNull().cast("int").alias("steps")), "linked-runs")
     while True:
-        further = linked.where("steps > 0").select("lang", F.col("run").alias("head"), F.col("head").alias("next"), F.col("steps").alias("more"))
-        moved = linked.join(further, ["lang", "head"], "left")
-        if not further.join(linked.where("steps > 0").select("lang", "head"), ["lang", "head"], "left_semi").limit(1).count():
+        further = linked.where("steps > 0").select(F.col("run").alias("head"), F.col("head").alias("next"), F.col("steps").alias("more"))
+        if not further.join(linked.where("steps > 0").select("head"), "head", "left_semi").limit(1).count():
             break
-        linked = stored(moved.select("lang", "run", "n", F.coalesce("next", "head").alias("head"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")), "linked-runs")
-    paths = linked.groupBy("lang", "head").agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("steps", word("run", 3).alias("last")))).alias("rest"))
-    return paths.select("lang", F.concat(F.slice(F.split("head", " "), 1, 2), F.col("rest.last")).alias("words"), "n")
+        moved = linked.join(further, "head", "left")
+        linked = stored(moved.select("run", "n", F.coalesce("next", "head").alias("head"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")), "linked-runs")
+    paths = linked.groupBy("head").agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("steps", word("run", 3).alias("last")))).alias("rest"))
+    return paths.select(word("head", 0).alias("lang"), F.concat(F.slice(F.split("head", " "), 2, 2), F.col("rest.last")).alias("words"), "n")
 
 
 def exact_score(a: str, left: str, right: str) -> Column:
@@ -153,40 +190,43 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     the cut with the lowest score (the first such cut), n the words of the language. Two words that stand in a
     phrase of three at least half of the time are left out. Null texts are empty, and a null lang is ``und``.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
-    counts = stored(count_places(texts), "word-places")
-    runs = stored(longest_runs(texts, frequent_places(counts, least)), "runs")
+    lang = F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)))  # without blanks
+    texts = docs.select(lang.alias("lang"), "text")
+    counts = stored(count_words(texts), "word-counts")
+    codes = docs.sparkSession.sparkContext.broadcast(WordCodes(counts))
+    runs = stored(longest_runs(texts, frequent_places(counts, least), codes), "runs", "zstd")
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("n"))
 
-    edge = F.when((word("run", 3) != "") & (F.col("n") >= least), F.col("n"))
-    edges = stored(runs.where(edge.isNotNull()), "edges")
-    into = edges.groupBy("lang", F.substring_index("run", " ", -2).alias("pair")).agg(F.max("n").alias("most_in"), F.max_by(word("run", 1), "n").alias("before"))
-    nodes = runs.where(word("run", 2) != "").groupBy("lang", F.substring_index("run", " ", 2).alias("pair")).agg(F.sum("n").alias("flow"), F.max(edge).alias("most_out"))
-    nodes = stored(nodes.where(F.col("flow") >= least).join(into, ["lang", "pair"], "left"), "nodes")
-    words = stored(runs.groupBy("lang", F.substring_index("run", " ", 1).alias("word")).agg(F.sum("n").alias("flow")).where(F.col("flow") >= least), "words")
+    edge = (F.col("n") >= least) & (word("run", 3) != "")
+    edges = stored(runs.where(edge), "edges")
+    into = edges.groupBy(F.concat_ws(" ", word("run", 0), word("run", 2), word("run", 3)).alias("pair")).agg(F.max("n").alias("most_in"), F.max_by(word("run", 1), "n").alias("before"))
+    flows = runs.where(word("run", 2) != "").groupBy(first_words("run", 2).alias("pair")).agg(F.sum("n").alias("flow"), F.max(F.when(edge, F.col("n"))).alias("most_out"))
+    nodes = stored(flows.where(F.col("flow") >= least).join(into, "pair", "left"), "nodes")
+    words = runs.groupBy(first_words("run", 1).alias("word")).agg(F.sum("n").alias("flow")).where(F.col("flow") >= least)
+    words = stored(words.select(word("word", 0).alias("lang"), word("word", 1).alias("word"), "flow"), "words")
 
     paths = compact_paths(edges, nodes)
-    ends = nodes.select("lang", "pair", "flow")
-    first, last = F.concat_ws(" ", F.slice("words", 1, 2)), F.concat_ws(" ", F.slice("words", -2, 2))
-    paths = paths.withColumn("first", first).withColumn("last", last)
-    paths = paths.join(ends.toDF("lang", "first", "first_flow"), ["lang", "first"]).join(ends.toDF("lang", "last", "last_flow"), ["lang", "last"])
+    ends = nodes.select("pair", "flow")
+    for end, start in (("first", 1), ("last", -2)):
+        paths = paths.withColumn(end, F.concat_ws(" ", "lang", F.slice("words", start, 2))).join(ends.toDF(end, f"{end}_flow"), end)
     at = F.explode(F.sequence(F.lit(1), F.size("words") - 2))
     threes = paths.select("*", at.alias("at")).select(
         "lang", F.slice("words", F.col("at"), 3).alias("words"), F.col("n").alias("a"),
         F.when(F.col("at") == 1, F.col("first_flow")).otherwise(F.col("n")).alias("start"),
         F.when(F.col("at") == F.size("words") - 2, F.col("last_flow")).otherwise(F.col("n")).alias("end"))
     free = 100 * F.greatest(F.coalesce("most_in", F.lit(0)), F.coalesce("most_out", F.lit(0))) < 50 * F.col("flow")
-    twos = nodes.where(free).select("lang", F.split("pair", " ").alias("words"), F.col("flow").alias("a"), F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("end"))
+    twos = nodes.where(free).select(word("pair", 0).alias("lang"), F.slice(F.split("pair", " "), 2, 2).alias("words"), F.col("flow").alias("a"), F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("end"))
 
     phrases = threes.unionByName(twos).withColumn("one", F.col("words")[0]).withColumn("other", F.element_at("words", -1))
     phrases = phrases.join(words.toDF("lang", "one", "one_flow"), ["lang", "one"]).join(words.toDF("lang", "other", "other_flow"), ["lang", "other"])
     phrases = phrases.withColumn("early", F.coalesce("end", "other_flow"))
     scores = phrases.withColumn("score", exact_score("a", "one_flow", "early")).withColumn("late_score", exact_score("a", "start", "other_flow"))
     late = F.coalesce(F.col("late_score") < F.col("score"), F.lit(False))
+    plain = F.arrow_udf(lambda phrases: codes.value.decode(phrases), "string")
     scored = scores.select(
-        "lang", F.array_join("words", " ").alias("phrase"), "a", F.when(late, F.col("start")).otherwise(F.col("one_flow")).alias("l"),
+        "lang", plain(F.array_join("words", " ")).alias("phrase"), "a", F.when(late, F.col("start")).otherwise(F.col("one_flow")).alias("l"),
         F.when(late, F.col("other_flow")).otherwise(F.col("early")).alias("r"), F.when(late, F.col("late_score")).otherwise(F.col("score")).alias("score"))
-    return top_phrases(scored, top).join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return top_phrases(scored, top).join(sizes, "lang").select(F.url_decode("lang").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -46,12 +46,12 @@ def open_for_reading(path: str) -> NativeFile:
     return system.open_input_file(target)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write a result into the session's shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and joins are
     planned with the table's true size.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from starloom.llm.collocations import collocations, compact_paths
+import pyarrow as pa
+
+from starloom.llm.collocations import WordCodes, collocations, compact_paths
 
 
 def phrase_table(docs, least, top):
@@ -37,7 +39,7 @@ def made_up_docs():
     words = ["red", "Blue", "sea", "é", "a", "b", "日本", "x1", "the", "of"]
     texts = ["".join(rng.choice(words) + rng.choice("  \t .,\n") for _ in range(rng.randint(0, 60))) for _ in range(400)]
     passage = "one passage that many pages share and that has no other way through it, ha ha ha ha ha"
-    return [(rng.choice(["en", "de", None]), t) for t in texts] + [("en", passage)] * 12 + [("en", None), ("fr", ""), ("fr", "once only"), (None, "word " * 5000)]
+    return [(rng.choice(["en", "de at", None]), t) for t in texts] + [("en", passage)] * 12 + [("en", None), ("fr", ""), ("fr", "once only"), (None, "word " * 5000)]
 
 
 def test_equals_counting_every_phrase(spark):
@@ -47,13 +49,20 @@ def test_equals_counting_every_phrase(spark):
         assert {tuple(r) for r in collocations(frame, least, top).collect()} == phrase_table(docs, least, top)
 
 
+def test_words_without_a_code_stand_for_themselves(spark):
+    counts = spark.createDataFrame([("en", "the", 900), ("de", "the", 200), ("en", "~", 500), ("en", "rare", 3), ("en", "é", 2)], "lang string, word string, n long")
+    codes, words = WordCodes(counts, most=2), pa.array(["the", "rare", "~", "é", "!"])
+    assert codes.encode(words).to_pylist() == ["!", "~rare", '"', "~é", "~!"]
+    assert codes.decode(pa.array([" ".join(codes.encode(words).to_pylist()), "!"])).to_pylist() == ["the rare ~ é !", "the"]
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
 def test_paths_run_through_nodes_without_branches(spark):
-    edges = spark.createDataFrame([("en", r, 5) for r in ("a b c", "b c d", "c d e", "d e f")] + [("en", "c d x", 2)], "lang string, run string, n long")
+    edges = spark.createDataFrame([(r, 5) for r in ("en a b c", "en b c d", "en c d e", "en d e f")] + [("en c d x", 2)], "run string, n long")
     nodes = spark.createDataFrame(
-        [("en", "a b", 5, None, None, 5), ("en", "b c", 5, 5, "a", 5), ("en", "c d", 7, 5, "b", 5), ("en", "d e", 5, 5, "c", 5), ("en", "e f", 5, 5, "d", None)],
-        "lang string, pair string, flow long, most_in long, before string, most_out long")
-    assert {(" ".join(r.words), r.n) for r in compact_paths(edges, nodes).collect()} == {("a b c d", 5), ("c d e f", 5), ("c d x", 2)}
+        [("en a b", 5, None, None, 5), ("en b c", 5, 5, "a", 5), ("en c d", 7, 5, "b", 5), ("en d e", 5, 5, "c", 5), ("en e f", 5, 5, "d", None)],
+        "pair string, flow long, most_in long, before string, most_out long")
+    assert {(r.lang, " ".join(r.words), r.n) for r in compact_paths(edges, nodes).collect()} == {("en", "a b c d", 5), ("en", "c d e f", 5), ("en", "c d x", 2)}
