@@ -9,6 +9,7 @@ silently changes types between runs. Source key names are kept as they are
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +43,16 @@ def stage_json_auto(spark: SparkSession, path: str, names: Sequence[str], types:
 
 
 def stage_json_paths(spark: SparkSession, path: str, columns: dict[str, str], types: dict[str, str] | None = None) -> DataFrame:
-    """The i-th JSON path feeds the i-th column: ``{"column": "$.a.b"}``; other keys are ignored."""
+    """The i-th JSON path feeds the i-th column: ``{"column": "$.a.b[0]"}``; other keys are ignored.
+
+    Each document is parsed once, whatever the number of paths. A path gives NULL where the document lacks its key, a
+    parent of it or that place in an array, where the value is a JSON null or doesn't fit the column's type (text by
+    default), and in every column of a line that isn't JSON.
+    """
     lines = spark.read.option("recursiveFileLookup", True).text(path)
-    out = lines.select(*[F.get_json_object("value", p).alias(c) for c, p in columns.items()])
-    if types:
-        out = out.select(*[F.col(c).try_cast(types.get(c, "string")).alias(c) for c in columns])
-    return out
+    documents = lines.select(F.try_parse_json("value").alias("document"))
+    kinds = types or {}
+    return documents.select(*[F.try_variant_get("document", p, kinds.get(c, "string")).alias(c) for c, p in columns.items()])
 
 
 def unwrap_json_envelope(spark: SparkSession, path: str, element_schema: T.StructType, field: str = "data") -> DataFrame:
@@ -106,11 +111,19 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def source_manifest(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """(path, length, modificationTime) of the files under a prefix, without reading their content."""
+    """(path, length, modificationTime) of the files under a prefix, without reading their content.
+
+    Spark's file reader passes over empty files, which are added from its listing: their length is 0 and their time NULL.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).select("path", "length", "modificationTime")
+    files = reader.load(path)
+    filled = files.select("path", "length", "modificationTime")
+    listed = spark.createDataFrame([(unquote(name),) for name in files.inputFiles()], "path string")
+    listed = listed.select(F.regexp_replace("path", "^file:/+", "file:/").alias("path"))
+    empty = listed.join(filled.select("path"), "path", "left_anti")
+    return filled.unionByName(empty.select("path", F.lit(0).cast("long").alias("length"), F.lit(None).cast("timestamp").alias("modificationTime")))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
