@@ -26,9 +26,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
-from starloom.llm.arrow_tasks import list_array, map_text
+from starloom.llm.arrow_tasks import list_array, map_text, replace_text
 from starloom.sources.tables import read_table
 
 # Contractions, words, numbers and symbols, each with the blank before it, and runs of white space.
@@ -302,12 +302,29 @@ def with_decoded_text(df: DataFrame, path: str, ids: str = "token_ids", out: str
     return df.withColumn(out, decode(F.col(ids)))
 
 
+def with_round_trip(df: DataFrame, path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """Replace ``text`` by its token ids and the text that these decode to.
+
+    One pass does both, so a task needs one Python worker and one set of tables.
+    Nulls and names are treated as by ``with_token_ids`` and ``with_decoded_text``.
+    """
+    def make():
+        encoder, decoder = load_encoder(path), load_decoder(path)
+
+        def apply(texts: list) -> list[pa.Array]:
+            encoded = [encoder.encode(t) for t in texts]
+            return [list_array(encoded, pa.int32()), pa.array([decoder.decode(i) for i in encoded], pa.string())]
+
+        return apply
+
+    return replace_text(df, text, [StructField(ids, ArrayType(IntegerType())), StructField(decoded, StringType())], make)
+
+
 def encode_documents_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return digests of both for auditing a tokenised corpus."""
     path = vocabulary_path(BYTE_VOCABULARY, folder)
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    encoded = with_decoded_text(with_token_ids(docs, path).drop("text"), path)
-    return encoded.select(
+    return with_round_trip(docs, path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

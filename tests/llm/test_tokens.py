@@ -1,14 +1,16 @@
 """Encoding, decoding, counting and storing tokens against the tokenizers library."""
 
+import base64
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
-from starloom.llm import bpe, token_counts, token_files
+from starloom.llm import bpe, matrix_bpe, token_counts, token_files
 
 DOCS = "doc_id long, text string, token_ids string"
 # Made-up texts that break careless tokenisers.
@@ -83,3 +85,46 @@ def test_no_documents_give_no_files(spark, tmp_path):
     folder = str(tmp_path / "none")
     token_files.write_token_files(spark.createDataFrame([], DOCS), folder, bpe.vocabulary_path(bpe.BYTE_VOCABULARY))
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_matrix_encoder_gives_the_ids_of_both_libraries(texts):
+    path = bpe.vocabulary_path(matrix_bpe.RANKS)
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    library_of_ranks = tiktoken.Encoding("ranks", pat_str=bpe.PIECES, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(8)
+    long_pieces = ["a" * n for n in range(250, 270)] + ["".join(rng.choice("abcdeth") for _ in range(2000)) for _ in range(5)] + ["aab" * 300]
+    encoder, tokens = matrix_bpe.load_encoder(path), matrix_bpe.token_bytes(path)
+    for text, packed in zip(texts + long_pieces, encoder.encode(texts + long_pieces)):
+        assert np.frombuffer(packed, np.int32).tolist() == library_of_ranks.encode_ordinary(text), repr(text)
+        assert matrix_bpe.decode(packed, tokens) == text.encode()
+    tokenizer = library(bpe.BYTE_VOCABULARY)
+    packed = matrix_bpe.load_encoder(bpe.vocabulary_path(bpe.BYTE_VOCABULARY)).encode(texts + long_pieces)
+    for text, ids in zip(texts + long_pieces, packed):
+        assert np.frombuffer(ids, np.int32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_fast_and_full_patterns_cut_alike():
+    common = [chr(c) for c in range(0x250) if matrix_bpe.COMMON_TEXT.fullmatch(chr(c))]
+    assert len(common) > 500
+    for char in common:
+        for text in (f"a{char}1 {char}{char}!", f"{char} b", f" {char}", f"'s{char}  {char}"):
+            assert matrix_bpe.COMMON_PIECES.findall(text) == matrix_bpe.ALL_PIECES.findall(text), repr(text)
+
+
+def test_matrix_encoder_forgets_pieces_without_changing_ids(texts, monkeypatch):
+    path = bpe.vocabulary_path(matrix_bpe.RANKS)
+    expected = matrix_bpe.load_encoder(path).encode(texts[:600])
+    monkeypatch.setattr(matrix_bpe, "REMEMBERED", 10)
+    small = matrix_bpe.MatrixEncoder.from_ranks(path)
+    assert [ids for i in range(0, 600, 50) for ids in small.encode(texts[i:i + 50])] == expected
+
+
+def test_one_pass_replaces_text_by_ids_and_decoded_text(spark):
+    docs = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (2, "ab ab", "old"), (None, "é" * 30_000, "old")], DOCS)
+    for encode, name in ((bpe.with_round_trip, bpe.BYTE_VOCABULARY), (matrix_bpe.with_tokens, matrix_bpe.RANKS)):
+        out = encode(docs, bpe.vocabulary_path(name))
+        assert out.columns == ["doc_id", "token_ids", "decoded"]
+        rows = [(r.doc_id, r.decoded if isinstance(r.decoded, str) else r.decoded.decode()) for r in out.collect()]
+        assert rows == [(1, ""), (2, ""), (2, "ab ab"), (None, "é" * 30_000)]
+        assert encode(docs.limit(0), bpe.vocabulary_path(name)).count() == 0
