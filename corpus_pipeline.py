@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.bpe import BYTE_VOCABULARY, vocabulary_path, with_decoded_text, with_token_ids
+from starloom.llm.bpe import BYTE_VOCABULARY, vocabulary_path, with_round_trip
 from starloom.llm.decontaminate import contaminated
 from starloom.llm.line_dedup import drop_boilerplate
 from starloom.llm.quality_rules import keep_good
@@ -57,8 +57,7 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives back its text (empty for null)."""
     path = vocabulary_path(BYTE_VOCABULARY)
     texts = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = with_decoded_text(with_token_ids(texts.withColumn("expected", F.xxhash64("text")), path).drop("text"), path)
-    return decoded.select(
+    return with_round_trip(texts.withColumn("expected", F.xxhash64("text")), path).select(
         "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), (F.xxhash64("decoded") == F.col("expected")).alias("exact"))
 
 
