@@ -30,7 +30,7 @@ from starloom.llm.shared_files import stored
 from starloom.sources.tables import read_table
 
 LEAST_COUNT, TOP, UNKNOWN = 10, 2000, "und"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 # Frequent words share 2**27 places in a bitmap, however many there are; a shared place can only keep a rare word in.
 PLACE_BITS, BLOCK_BITS = 27, 17
 SEED = 42  # of Spark's xxhash64
