@@ -18,11 +18,12 @@ class CheckFailed(ValueError):
 
 
 def require(report: DataFrame, passed: str = "passed") -> DataFrame:
-    """Raise ``CheckFailed`` listing the failed rows; return the report otherwise."""
-    failed = report.filter(~F.col(passed)).collect()
+    """Raise ``CheckFailed`` listing the failed rows; return the report, which is computed once, otherwise."""
+    rows = report.collect()
+    failed = [r.asDict() for r in rows if r[passed] is False]
     if failed:
-        raise CheckFailed(f"data-quality check failed: {[r.asDict() for r in failed]}")
-    return report
+        raise CheckFailed(f"data-quality check failed: {failed}")
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def _stack(spark: SparkSession, frames: Sequence[DataFrame]) -> DataFrame:

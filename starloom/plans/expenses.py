@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.functions.json import field_or_empty
 from starloom.functions.text import digits_only, id_from_uri, int_or_unknown, normalize_code, title_case
 from starloom.operators import quality as Q
-from starloom.operators.keys import assign_surrogate_keys, next_key_after
+from starloom.operators.keys import next_key_after
 from starloom.operators.relational import anti_join_null_safe, not_in
 from starloom.session import scratch_path, use_utc
 from starloom.sources.files import read_or_empty
@@ -177,9 +177,8 @@ def fact_expenses(expense_rows: DataFrame, existing: DataFrame | None = None) ->
 
 
 def with_expense_ids(rows: DataFrame, start: int) -> DataFrame:
-    """Unique expenseId values from ``start`` for rows to append."""
-    keyed = assign_surrogate_keys(rows, ["documentId", "parcelNu", *FACT_COLUMNS], "expenseId", start=start)
-    return keyed.select("expenseId", *FACT_COLUMNS)
+    """Unique expenseId values from ``start`` for rows to append, numbered within each partition, so with gaps between them."""
+    return rows.select((F.monotonically_increasing_id() + start).alias("expenseId"), *FACT_COLUMNS)
 
 
 def top_expenses(fact: DataFrame, k: int = 10) -> DataFrame:

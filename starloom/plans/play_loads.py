@@ -133,6 +133,10 @@ def load_daily_files(spark: SparkSession, log: DataFrame, out: str) -> DataFrame
     plays = log.filter(P.is_play())
     fact = P.play_fact_lookup(plays, spark.read.parquet(f"{out}/song_lookup"), keep=["file_date"])
     fact.hint("rebalance", "file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(f"{out}/songplays")
+    # Spark overwrites only partitions that get rows; a file that has lost all its plays is emptied here.
+    emptied = log.select("file_date").distinct().join(plays.select("file_date").distinct(), "file_date", "left_anti")
+    for row in emptied.where(F.col("file_date").isNotNull()).collect():
+        fact.drop("file_date").limit(0).write.mode("overwrite").parquet(f"{out}/songplays/file_date={row.file_date}")
     users = read_or_empty(spark, f"{out}/users", DAILY_USERS_DDL)
     first_users(plays).join(users, "user_id", "left_anti").write.mode("append").parquet(f"{out}/users")
     times = read_or_empty(spark, f"{out}/time", DIM_DDL["time"])
@@ -201,7 +205,7 @@ def run_lake_load(spark: SparkSession, log: DataFrame, catalog: DataFrame, out:
     songs = P.dim_songs(catalog)
     write_partitioned(songs, f"{out}/songs", ["year", "artist_id"])
     P.dim_artists(catalog).write.mode("overwrite").parquet(f"{out}/artists")
-    P.dim_users_by_level(log.distinct()).write.mode("overwrite").parquet(f"{out}/users")
+    P.dim_users_by_level(log).write.mode("overwrite").parquet(f"{out}/users")
     time = P.dim_time_plays(log, weekday="sunday1")
     write_partitioned(time, f"{out}/time", ["year", "month"])
     fact = P.lake_facts(log, catalog)

@@ -15,9 +15,8 @@ payment fact keyed by integer dimension keys. The same revenue question can be
 answered from the star (3 joins) or from the normalised tables (more joins); both
 must agree.
 
-City and country tables are small reference lists and are broadcast only after a
-size check; customer, film and store tables grow with the business and are
-joined by shuffle unless adaptive execution measures them small.
+No table is broadcast by a hint: adaptive execution does so for those it measures
+small, and joins the others by shuffle.
 """
 
 from __future__ import annotations

@@ -11,6 +11,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.sources.tables import read_table
+from tests.compare import data_dir
 from starloom.plans import expenses as X
 from starloom.plans import play_loads as L
 from starloom.plans import weblog as W
@@ -288,3 +290,12 @@ def test_daily_files_one_by_one_or_together_give_the_same_users(spark, tmp_path)
         assert {(r.user_id, r.level, r.loaded_on) for r in users.collect()} == expected and users.count() == 2
         assert spark.read.parquet(f"{out}/songplays").filter("song_id = 'S1'").count() == 4
         assert spark.read.parquet(f"{out}/time").count() == 4
+
+
+def test_a_daily_file_that_lost_its_plays_is_emptied(spark, tmp_path):
+    log = read_table(spark, data_dir("sf0.001"), "play_log")
+    day, other = sorted(r.file_date for r in log.filter("page = 'NextSong'").select("file_date").distinct().collect())[:2]
+    L.load_catalog(read_table(spark, data_dir("sf0.001"), "song_files"), str(tmp_path))
+    L.load_daily_files(spark, log.filter(F.col("file_date").isin(day, other)), str(tmp_path))
+    L.load_daily_files(spark, log.filter((F.col("file_date") == day) & (F.col("page") != "NextSong")), str(tmp_path))
+    assert [r.file_date for r in spark.read.parquet(f"{tmp_path}/songplays").select("file_date").distinct().collect()] == [other]
