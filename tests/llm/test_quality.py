@@ -102,3 +102,14 @@ def test_pipeline_keeps_one_clean_copy_of_everything(spark, tmp_path, prose):
     spark.createDataFrame([(0, prose(30, 999))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in result) == [-1, *range(80)] and all(r.exact for r in result)
+
+
+def test_the_tighter_of_two_clusters_describes_the_bulk(spark):
+    # Made-up vectors: 130 close to one point, 120 spread wide around another, so that the medians lie in neither.
+    rng = random.Random(5)
+    tight = [[rng.gauss(0, 0.05) for _ in range(outliers.SIZE)] for _ in range(130)]
+    wide = [[rng.gauss(12, 3) for _ in range(outliers.SIZE)] for _ in range(120)]
+    rows = [("xx", "s", i % outliers.SLICES, *x) for i, x in enumerate(tight + wide)]
+    vectors = spark.createDataFrame(rows, "lang string, source string, slice int, " + ", ".join(f"x{i} double" for i in range(outliers.SIZE)))
+    model, = outliers.closest_share_model(vectors, share=0.5).collect()
+    assert all(abs(c) < 0.1 for c in model.centre) and model.scale >= 1
