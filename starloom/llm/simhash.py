@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -81,8 +81,7 @@ def fingerprint_links(prints: DataFrame, radius: int, block: int = BLOCK) -> Dat
     """Links (a, b) that connect all distinct fingerprints (column ``fingerprint``) within ``radius`` bits of one another."""
     masks = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("kept")) for i, m in enumerate(covering_masks(radius))])
     keyed = prints.select("fingerprint", F.explode(masks).alias("bucket")).select("fingerprint", "bucket.mask", "bucket.kept")
-    size = F.count("*").over(Window.partitionBy("mask", "kept"))
-    shared = keyed.withColumn("size", size).where(F.col("size") > 1)
+    crowds = stored(keyed.groupBy("mask", "kept").agg(F.count("*").alias("size")).where(F.col("size") > block), "crowded-buckets")
 
     @F.arrow_udf("array<struct<a: long, b: long>>")
     def compare(lists: pa.Array) -> pa.Array:
@@ -90,15 +89,15 @@ def fingerprint_links(prints: DataFrame, radius: int, block: int = BLOCK) -> Dat
         return pa.array([[{"a": a, "b": b} for a, b in near_groups(np.array(x, np.int64), radius)] for x in lists.to_pylist()], kind)
 
     def linked(groups: DataFrame, *by: str | Column) -> DataFrame:
-        lists = groups.groupBy(*by).agg(F.collect_list("fingerprint").alias("members"))
+        lists = groups.groupBy(*by).agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
         return lists.select(F.explode(compare("members")).alias("link")).select("link.a", "link.b")
 
     # Crowded buckets: every block meets every block, each meeting in a group of its own.
     blocks = F.ceil(F.col("size") / block).cast("int")
-    crowded = shared.where(F.col("size") > block).withColumn("own", F.pmod(F.xxhash64("fingerprint"), blocks).cast("int"))
+    crowded = keyed.join(crowds, ["mask", "kept"]).withColumn("own", F.pmod(F.xxhash64("fingerprint"), blocks).cast("int"))
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     meetings = crowded.withColumn("other", other).withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other"))
-    return linked(shared.where(F.col("size") <= block), "mask", "kept").unionByName(linked(meetings, "mask", "kept", "one", "two"))
+    return linked(keyed.join(crowds, ["mask", "kept"], "left_anti"), "mask", "kept").unionByName(linked(meetings, "mask", "kept", "one", "two"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
