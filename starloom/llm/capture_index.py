@@ -4,7 +4,9 @@ Each run is an Arrow file of captures sorted by (URL key, time, id). Keys at
 even steps through the runs set the borders of key ranges; a task takes one
 range and merges the runs' shares of it with a loser tree, which finds the next
 capture with one comparison per level. More runs than a tree should hold are
-merged in several passes over the same ranges. The border keys include the
+merged in several passes. In each, a group of runs gets key ranges of its own,
+only as many as its captures fill, so that tasks and files grow in proportion to
+the captures. The border keys include the
 capture id, so the history of one much-visited URL spreads over several tasks.
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 import bisect
 import json
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -116,43 +119,70 @@ class LoserTree:
             self._replay(at)
 
 
+class Run(NamedTuple):
+    """A sorted run: one file, or one for each range between its borders, with the range's number behind the name."""
+
+    name: str
+    borders: list[tuple] | None = None
+
+    def read(self, low: tuple | None, high: tuple | None) -> Iterator[tuple]:
+        if self.borders is None:
+            yield from read_range(self.name, low, high)
+            return
+        first = bisect.bisect_right(self.borders, low) if low else 0
+        last = bisect.bisect_left(self.borders, high) if high else len(self.borders)
+        for part in range(first, last + 1):
+            yield from read_range(f"{self.name}.{part}", low, high)
+
+
+def range_borders(keys: list[tuple], batches: int) -> list[tuple]:
+    """Keys that cut a run of so many batches into ranges of about ``RANGE_BATCHES``, chosen from a sample of its keys."""
+    keys, ranges = sorted(keys), -(-batches // RANGE_BATCHES)
+    return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
+
+
+def merged(sources: list[Run], borders: list[tuple], part: int) -> Iterator[tuple]:
+    """The captures of several runs in one of the ranges between borders, in order."""
+    ends = [None, *borders, None]
+    return iter(LoserTree([s.read(ends[part], ends[part + 1]) for s in sources], sort_key))
+
+
 def merge_runs(runs: DataFrame, folder: str, runs_per_merge: int = RUNS_PER_MERGE) -> DataFrame:
     """Merge runs, given as rows (run, marks), into one index in global order over its partitions.
 
     Captures that repeat all stay. No runs give an empty index.
     """
     spark = runs.sparkSession
-    paths = sorted(r.run for r in runs.select("run").collect())
-    marks = runs.select(F.explode("marks").alias("mark"))
-    count = marks.count()
-    sampled = marks if count <= SAMPLED_MARKS else marks.sample(SAMPLED_MARKS / count, seed=1)
-    keys = sorted({tuple(json.loads(r.mark)) for r in sampled.collect()})
-    ranges = max(1, -(-count // RANGE_BATCHES))
-    borders = [None, *sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}), None] if keys else [None, None]
-    ranges = len(borders) - 1
-
-    def merged(sources: list[str], r: int) -> Iterator[tuple]:
-        return iter(LoserTree([read_range(s, borders[r], borders[r + 1]) for s in sources], sort_key))
-
-    level = 0
-    while len(paths) > runs_per_merge:
-        groups = [paths[i:i + runs_per_merge] for i in range(0, len(paths), runs_per_merge)]
-        names = [f"{folder}/pass-{level}-{g}" for g in range(len(groups))]
-        share = ".{}" if level else ""
-
-        def shorten(batches: Iterable[pa.RecordBatch], groups=groups, names=names, share=share) -> Iterator[pa.RecordBatch]:
-            for task in (t for b in batches for t in b.column(0).to_pylist()):
-                g, r = divmod(task, ranges)
-                write_sorted(f"{names[g]}.{r}", merged([p + share.format(r) for p in groups[g]], r))
+    batches = {r.run: r.batches for r in runs.select("run", F.size("marks").alias("batches")).collect()}
+    count = sum(batches.values())
+    marks = runs.select("run", F.explode("marks").alias("mark"))
+    keys: dict[str, list[tuple]] = {name: [] for name in batches}
+    for r in (marks if count <= SAMPLED_MARKS else marks.sample(SAMPLED_MARKS / count, seed=1)).collect():
+        keys[r.run].append(tuple(json.loads(r.mark)))
+
+    waiting, level = [Run(name) for name in sorted(batches)], 0
+    while len(waiting) > runs_per_merge:
+        groups = [waiting[i:i + runs_per_merge] for i in range(0, len(waiting), runs_per_merge)]
+        longer = []
+        for g, group in enumerate(groups):
+            name = f"{folder}/pass-{level}-{g}"
+            keys[name] = [k for run in group for k in keys.pop(run.name)]
+            batches[name] = sum(batches[run.name] for run in group)
+            longer.append(Run(name, range_borders(keys[name], batches[name])))
+        tasks = [(g, part) for g, run in enumerate(longer) for part in range(len(run.borders) + 1)]
+
+        def shorten(found: Iterable[pa.RecordBatch], groups=groups, longer=longer, tasks=tasks) -> Iterator[pa.RecordBatch]:
+            for task in (t for b in found for t in b.column(0).to_pylist()):
+                g, part = tasks[task]
+                write_sorted(f"{longer[g].name}.{part}", merged(groups[g], longer[g].borders, part))
                 yield pa.RecordBatch.from_pydict({"task": [task]})
 
-        tasks = len(groups) * ranges
-        spark.range(0, tasks, 1, tasks).mapInArrow(shorten, "task long").write.format("noop").mode("overwrite").save()
-        paths, level = names, level + 1
-    last = ".{}" if level else ""
+        spark.range(0, len(tasks), 1, len(tasks)).mapInArrow(shorten, "task long").write.format("noop").mode("overwrite").save()
+        waiting, level = longer, level + 1
+    borders = range_borders([k for run in waiting for k in keys[run.name]], count)
 
-    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for r in (r for b in batches for r in b.column(0).to_pylist()):
-            yield from batches_of(merged([p + last.format(r) for p in paths], r))
+    def finish(found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (r for b in found for r in b.column(0).to_pylist()):
+            yield from batches_of(merged(waiting, borders, part))
 
-    return spark.range(0, ranges, 1, ranges).mapInArrow(finish, SPARK_SCHEMA)
+    return spark.range(0, len(borders) + 1, 1, len(borders) + 1).mapInArrow(finish, SPARK_SCHEMA)

@@ -29,6 +29,8 @@ from starloom.sources.tables import read_table
 
 CRAWL_TIME = dt.datetime(2025, 1, 1)
 ARCHIVE_BYTES = 1 << 30
+# An archive also ends after so many records, as the index of an archive is sorted in memory.
+ARCHIVE_RECORDS = 200_000
 READ_BYTES = 1 << 20
 CAPTURE_ID = "urn:capture:"
 
@@ -101,13 +103,13 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, time: dt.d
         rows = (row for part in text_slices(batches, 2) for row in part.to_pylist())
         row = next(rows, None)
         while row is not None:
-            path, written = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", 0
+            path, written, records = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", 0, 0
             with writing(path) as sink:
-                while row is not None and written < ARCHIVE_BYTES:
+                while row is not None and written < ARCHIVE_BYTES and records < ARCHIVE_RECORDS:
                     kind = "response" if row["refers_to"] is None else "revisit"
                     data = record(kind, row["page_id"], row["url"], time, (row["html"] or "").encode(), row["refers_to"])
                     written += sink.write(data) or len(data)
-                    row = next(rows, None)
+                    row, records = next(rows, None), records + 1
             yield pa.RecordBatch.from_pydict({"archive": [path]})
 
     planned.mapInArrow(run, "archive string").write.parquet(f"{folder}/archives")

@@ -39,14 +39,22 @@ def test_loser_tree_merges_like_sorting():
         assert list(capture_index.LoserTree([iter(r) for r in runs], lambda x: x)) == sorted(x for r in runs for x in r)
 
 
-def test_many_runs_merge_in_several_passes(spark, tmp_path, monkeypatch):
+def random_runs(folder, count):
+    rng = random.Random(2)
+    for i in range(count):
+        run = [dict.fromkeys(capture_index.FIELDS) | {"url_key": rng.choice("aab"), "captured": "2025", "page_id": rng.randint(0, 99), "archive": f"{i:02}", "offset": n} for n in range(17)]
+        yield run, (f"{folder}/{i}.run", capture_index.write_run(f"{folder}/{i}.run", run))
+
+
+def test_many_runs_merge_in_passes_that_grow_with_the_captures(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(capture_index, "ROWS_PER_BATCH", 5)
     monkeypatch.setattr(capture_index, "RANGE_BATCHES", 2)
-    rng, runs, captures = random.Random(2), [], []
-    for i in range(9):
-        run = [dict.fromkeys(capture_index.FIELDS) | {"url_key": rng.choice("aab"), "captured": "2025", "page_id": rng.randint(0, 99), "archive": str(i), "offset": n} for n in range(17)]
-        captures += run
-        runs.append((f"{tmp_path}/{i}.run", capture_index.write_run(f"{tmp_path}/{i}.run", run)))
-    merged = capture_index.merge_runs(spark.createDataFrame(runs, "run string, marks array<string>"), str(tmp_path / "index"), runs_per_merge=3)
-    got = [(r.url_key, r.page_id, r.archive, r.offset) for r in merged.collect()]
-    assert got == sorted((c["url_key"], c["page_id"], c["archive"], c["offset"]) for c in captures)
+    written = []
+    for count in (9, 27):
+        folder = tmp_path / str(count)
+        captures, runs = zip(*random_runs(folder, count))
+        merged = capture_index.merge_runs(spark.createDataFrame(runs, "run string, marks array<string>"), str(folder / "index"), runs_per_merge=3)
+        got = [(r.url_key, r.page_id, r.archive, r.offset) for r in merged.collect()]
+        assert got == sorted((c["url_key"], c["page_id"], c["archive"], c["offset"]) for run in captures for c in run)
+        written.append(len([f for f in (folder / "index").iterdir() if f.name.startswith("pass-0-")]))
+    assert written[1] <= 3 * written[0] + 3
