@@ -30,7 +30,7 @@ from starloom.llm.shared_files import stored
 from starloom.sources.tables import read_table
 
 LEAST_COUNT, TOP, UNKNOWN = 10, 2000, "und"
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 # Frequent words share 2**27 places in a bitmap, however many there are; a shared place can only keep a rare word in.
 PLACE_BITS, BLOCK_BITS = 27, 17
 SEED = 42  # of Spark's xxhash64
@@ -193,7 +193,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     lang = F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)))  # without blanks
     texts = docs.select(lang.alias("lang"), "text")
     counts = stored(count_words(texts), "word-counts")
-    codes = docs.sparkSession.sparkContext.broadcast(WordCodes(counts))
+    codes = docs.sparkSession.sparkContext.broadcast(WordCodes(counts.where(F.col("n") >= least)))  # no run has rarer words
     runs = stored(longest_runs(texts, frequent_places(counts, least), codes), "runs", "zstd")
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("n"))
 
