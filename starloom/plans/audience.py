@@ -13,8 +13,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.time import from_epoch_ms
+from starloom.functions.time import from_epoch_ms, in_months
 from starloom.functions.udf import register_sql_functions
+from starloom.operators.layout import BLOCK_ROWS, share_read, store_two_way
+from starloom.operators.sketch_cube import part_cells, read_cube, refresh_part
 from starloom.plans.plays import is_play, known_user, user_id
 from starloom.session import scratch_path, use_utc
 from starloom.sources.tables import read_table
@@ -116,6 +118,39 @@ def catalog_gaps(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return found.groupBy("song", "artist", reason.alias("reason")).agg(F.sum("n").alias("plays"), F.count_distinct(listener).alias("listeners"))
 
 
+CUBE_DIMS = ["day", "level", "gender"]
+
+
+def refresh_audience_cube(log: DataFrame, cube: str, year: int, month: int) -> None:
+    """Bring the stored cube of plays and listeners up to date with one month of daily files.
+
+    Only that month's files are read. Late events count on their own day. A
+    month that is delivered again replaces what it brought before.
+    """
+    plays = log.filter(in_months("file_date", (year, month), (year, month), "date") & is_play() & known_user())
+    cells = part_cells(plays.select(from_epoch_ms("ts").cast("date").alias("day"), "level", "gender", "userId"), CUBE_DIMS, "userId")
+    refresh_part(cells, cube, f"{year:04d}-{month:02d}")
+
+
+def audience_cube(spark: SparkSession, cube: str) -> DataFrame:
+    """Plays and distinct listeners (estimated within a few percent) by day, level and gender, with all subtotals."""
+    cells = read_cube(spark, cube, CUBE_DIMS)
+    return cells.select(*CUBE_DIMS, "grouping_id", F.col("n").alias("plays"), F.hll_sketch_estimate("members").alias("listeners"))
+
+
+def artist_fee_shares(log: DataFrame) -> DataFrame:
+    """What each artist gets per month if every paying listener's fee of 1 is split among the artists they played.
+
+    Copies of an event, late ones included, count once. Only paid plays count, and the shares of
+    a month add up to its paying listeners.
+    """
+    plays = log.filter(is_play() & known_user() & (F.col("level") == "paid")).drop("file_date").distinct()
+    at = from_epoch_ms("ts")
+    played = plays.groupBy(F.year(at).alias("year"), F.month(at).alias("month"), "userId", "artist").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("year", "month", "userId"))  # over one listener's artists of a month
+    return played.withColumn("share", share).groupBy("year", "month", "artist").agg(F.count(F.lit(1)).alias("listeners"), F.sum("share").alias("fee_share"))
+
+
 # --------------------------------------------------------------------------- jobs
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -137,3 +172,23 @@ def audience_by_gender_job(spark, root):
 
 def catalog_gaps_job(spark, root):
     return catalog_gaps(_log(spark, root), read_table(spark, root, "song_files"))
+
+
+def artist_fee_shares_job(spark, root):
+    return artist_fee_shares(_log(spark, root))
+
+
+def audience_cube_refresh_job(spark, root):
+    """Build the cube from the first month of files, refresh it with each later one, and return it."""
+    log, cube = _log(spark, root), scratch_path(spark, "audience-cube")
+    months = log.filter(F.col("file_date").isNotNull()).select(F.year("file_date").alias("year"), F.month("file_date").alias("month")).distinct().collect()
+    for year, month in sorted(months) or [(1970, 1)]:  # a log without files gives a cube without cells
+        refresh_audience_cube(log, cube, year, month)
+    return audience_cube(spark, cube)
+
+
+def play_log_two_way_layout_job(spark, root, block_rows: int = BLOCK_ROWS):
+    """Store the log for searches by user and by day, and report how much of it each of them reads."""
+    log = _log(spark, root).withColumn("event_date", from_epoch_ms("ts").cast("date"))
+    table = store_two_way(log, scratch_path(spark, "play-log-two-way"), "userId", "event_date", block_rows)
+    return share_read(table, ["userId", "event_date"], block_rows)

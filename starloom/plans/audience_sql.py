@@ -24,3 +24,21 @@ WITH p AS (
 SELECT song, artist, reason, COUNT(*) AS plays, COUNT(DISTINCT userId) FILTER (WHERE userId <> '') AS listeners
 FROM p WHERE matched IS NOT TRUE GROUP BY 1, 2, 3
 """
+
+ARTIST_FEE_SHARES_SQL = """
+WITH p AS (
+  SELECT DISTINCT * EXCLUDE (file_date) FROM play_log WHERE page = 'NextSong' AND level = 'paid' AND userId <> ''),
+n AS (
+  SELECT year(epoch_ms(ts)) AS year, month(epoch_ms(ts)) AS month, userId, artist, COUNT(*) AS n FROM p GROUP BY ALL),
+s AS (
+  SELECT *, n / SUM(n) OVER (PARTITION BY year, month, userId) AS share FROM n)
+SELECT year::INT AS year, month::INT AS month, artist, COUNT(*) AS listeners, SUM(share) AS fee_share FROM s GROUP BY 1, 2, 3
+"""
+
+# Exact listeners; the stored cube estimates them.
+AUDIENCE_CUBE_SQL = """
+SELECT epoch_ms(ts)::DATE AS day, level, gender, GROUPING(epoch_ms(ts)::DATE, level, gender)::INT AS grouping_id,
+       COUNT(*) AS plays, COUNT(DISTINCT userId) AS listeners
+FROM play_log WHERE page = 'NextSong' AND userId <> '' AND file_date IS NOT NULL
+GROUP BY CUBE (epoch_ms(ts)::DATE, level, gender)
+"""

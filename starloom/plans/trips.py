@@ -17,6 +17,8 @@ from starloom.functions.time import in_months
 from starloom.operators import quality as Q
 from starloom.session import scratch_path, use_utc
 from starloom.sources.files import write_partitioned
+from starloom.sources.gzip_members import read_gzip_members
+from starloom.sources.loads import read_split_gzip
 from starloom.sources.tables import read_table
 
 
@@ -145,6 +147,28 @@ def run_trips_etl(spark: SparkSession, trips: DataFrame, stations: DataFrame, pa
     return spark.read.parquet(f"{path}/bike_duration_stats")
 
 
+ARCHIVE_COLUMNS = (
+    "trip_id long, start_time timestamp_ntz, end_time timestamp_ntz, bikeid long, tripduration double, from_station_id int, "
+    "from_station_name string, to_station_id int, to_station_name string, usertype string, gender string, birthyear int")
+
+
+def load_trip_archive(spark: SparkSession, parts: str, whole: str, out: str) -> DataFrame:
+    """Load an archive of trips from many gzip files (a prefix) and from one large gzip file; returns the table of the latter.
+
+    Both tables are stored under ``out``. Raises ValueError if they differ, or if the large file is damaged.
+    """
+    split = read_split_gzip(spark, parts, ARCHIVE_COLUMNS, sep=";", multiLine=True, escape='"', nullValue="\0", mode="FAILFAST")
+    split.write.parquet(f"{out}/from_parts")
+    read_gzip_members(spark, whole, ARCHIVE_COLUMNS).write.parquet(f"{out}/from_whole")
+    names = split.columns
+    row = F.xxhash64(*names, *[F.col(c).isNull() for c in names]).cast("decimal(38,0)")
+    tables = [spark.read.parquet(f"{out}/{name}") for name in ("from_parts", "from_whole")]
+    few, one = (t.agg(F.count(F.lit(1)), F.sum(row)).first() for t in tables)
+    if few != one:
+        raise ValueError(f"the two forms of the archive differ: {few[0]} and {one[0]} rows")
+    return tables[1]
+
+
 # --------------------------------------------------------------------------- jobs
 
 def _trips(spark, root):

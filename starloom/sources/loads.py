@@ -115,10 +115,11 @@ def read_period(spark: SparkSession, template: str, period, reader: Callable[[st
 
 
 def read_split_gzip(spark: SparkSession, prefix: str, schema: T.StructType | str, sep: str = ",", header: bool = False,
-                    partitions: int | None = None) -> DataFrame:
-    """Every gzip part that shares a prefix (or one whole gzip file). Gzip is not
-    splittable, so a single large file is one task; ``partitions`` spreads it after reading."""
-    df = spark.read.schema(schema).option("sep", sep).option("header", header).csv(f"{prefix}*")
+                    partitions: int | None = None, **options) -> DataFrame:
+    """Every gzip part that shares a prefix (or one whole gzip file), with further CSV ``options``.
+    Spark reads a gzip file in one task; ``partitions`` spreads it after reading, and
+    ``gzip_members.read_gzip_members`` reads one of several members in parallel."""
+    df = spark.read.schema(schema).options(sep=sep, header=header, **options).csv(f"{prefix}*")
     return df.repartition(partitions) if partitions else df
 
 

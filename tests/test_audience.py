@@ -12,6 +12,7 @@ CASES = [
     (audience.user_level_history_job, audience_sql.USER_LEVEL_HISTORY_SQL),
     (audience.audience_by_gender_job, audience_sql.AUDIENCE_BY_GENDER_SQL),
     (audience.catalog_gaps_job, audience_sql.CATALOG_GAPS_SQL),
+    (audience.artist_fee_shares_job, audience_sql.ARTIST_FEE_SHARES_SQL),
     (weblog.access_log_visits_job, weblog_sql.ACCESS_LOG_VISITS_SQL),
     (expenses.receipts_claimed_twice_job, expenses_sql.RECEIPTS_CLAIMED_TWICE_SQL),
 ]
