@@ -4,9 +4,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.raw_events import load_raw_events
 from starloom.sources.changed_files import load_changed_files, read_loaded
+from starloom.sources.files import write_many_folders
 
 
 def changes(frame):
@@ -65,3 +67,12 @@ def test_documents_are_read_by_path(spark, tmp_path):
     assert len(others) == 4 and [r.session_id for r in others if any(v is not None for v in r)] == [5]
     own = load_raw_events(spark, str(tmp_path / "events.json"), str(tmp_path / "own"), {"third": ("$.user.names[2]", "string")})
     assert sorted(r.third or "" for r in own.collect()) == ["", "", "", "", "x"]
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, tmp_path):
+    songs = spark.range(40).select((F.col("id") % 4).alias("year"), F.col("id").alias("artist"), F.lit("x").alias("title"))
+    for _ in range(2):  # the second write replaces the first
+        write_many_folders(songs, str(tmp_path / "songs"), ["year", "artist"])
+    files = list((tmp_path / "songs").glob("year=*/artist=*/part-*.parquet"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
+    assert spark.read.parquet(str(tmp_path / "songs")).count() == 40
