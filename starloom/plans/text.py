@@ -116,17 +116,25 @@ def tag_tokens(posts: DataFrame, col: str = "text", key: str = "doc_id", tagger=
 def annotate_posts(posts: DataFrame, col: str = "text", key: str = "doc_id", tagger=None) -> DataFrame:
     """Add ``pos: array<struct<result, metadata>>`` with one tag per token, in token order.
 
-    Tags are regrouped per post; a post's tags are no larger than the post itself.
+    The rule tagger works inside each row, so no token leaves its post. Another ``tagger`` may be a function that
+    Spark can't call inside an array; its tags are regrouped per post.
     """
+    if tagger is None:
+        tokens = posts.withColumn("_t", tokenize_posts(posts, col))
+        features = F.transform("_t", lambda word, at: F.struct(
+            word.alias("word"), at.alias("index"), *[c.alias(n) for n, c in token_features(word, F.get("_t", at - 1)).items()]))
+        return tokens.withColumn("pos", F.transform(features, lambda t: tag_struct(
+            rule_tag_from_features(t["word"], t["_core"], t["_lower"], t["_start"]), t["word"], t["index"]))).drop("_t")
     tags = tag_tokens(posts, col, key, tagger)
     grouped = tags.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("index", "result", "word"))).alias("_tags"))
-    pos = grouped.select(key, F.transform("_tags", lambda e: F.struct(
-        e["result"].alias("result"),
-        F.create_map(F.lit("word"), e["word"], F.lit("index"), e["index"].cast("string")).alias("metadata"),
-    )).alias("pos"))
+    pos = grouped.select(key, F.transform("_tags", lambda e: tag_struct(e["result"], e["word"], e["index"])).alias("pos"))
     return posts.join(pos, key, "left")
 
 
+def tag_struct(tag: Column, word: Column, index: Column) -> Column:
+    return F.struct(tag.alias("result"), F.create_map(F.lit("word"), word, F.lit("index"), index.cast("string")).alias("metadata"))
+
+
 def word_count(posts: DataFrame, col: str = "text") -> DataFrame:
     """Case-sensitive counts of white-space separated words (map-side combined)."""
     words = posts.select(F.explode(F.split(F.col(col), WHITESPACE)).alias("word"))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import text, text_sql
 from tests.compare import check_against_sql, data_dir, duck
+from tests.test_plans import plan
 
 
 def test_word_count_matches_sql(spark):
@@ -27,3 +28,11 @@ def test_rule_tagger_marks_proper_nouns_away_from_sentence_start(spark):
     assert len(tags) == 11
     counts = {r["word"]: r["count"] for r in text.proper_noun_counts(text.tag_tokens(posts)).collect()}
     assert counts == {"Lisbon": 1, "Porto": 1}
+
+
+def test_posts_are_tagged_without_a_shuffle(spark):
+    posts = spark.createDataFrame([(1, "The cat"), (2, None), (3, "")], "doc_id int, text string")
+    tagged = text.annotate_posts(posts)
+    assert "Exchange" not in plan(tagged)
+    by_word = text.annotate_posts(posts, tagger=text.rule_tag)  # regrouped per post
+    assert sorted(map(str, tagged.collect())) == sorted(map(str, by_word.collect()))
