@@ -14,7 +14,7 @@ the Penn Treebank set, so downstream jobs work the same with either.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.session import use_utc
@@ -116,21 +116,31 @@ def tag_tokens(posts: DataFrame, col: str = "text", key: str = "doc_id", tagger=
 def annotate_posts(posts: DataFrame, col: str = "text", key: str = "doc_id", tagger=None) -> DataFrame:
     """Add ``pos: array<struct<result, metadata>>`` with one tag per token, in token order.
 
-    The rule tagger works inside each row, so no token leaves its post. Another ``tagger`` may be a function that
-    Spark can't call inside an array; its tags are regrouped per post.
+    The rule tagger works on whole posts, so only their texts are shuffled. Posts with the same key share the tags of
+    all their texts. Another ``tagger`` may be a function that Spark can't call inside an array; its tags are regrouped.
     """
     if tagger is None:
-        tokens = posts.withColumn("_t", tokenize_posts(posts, col))
-        features = F.transform("_t", lambda word, at: F.struct(
-            word.alias("word"), at.alias("index"), *[c.alias(n) for n, c in token_features(word, F.get("_t", at - 1)).items()]))
-        return tokens.withColumn("pos", F.transform(features, lambda t: tag_struct(
-            rule_tag_from_features(t["word"], t["_core"], t["_lower"], t["_start"]), t["word"], t["index"]))).drop("_t")
+        texts = posts.withColumn("_texts", F.collect_list(col).over(Window.partitionBy(key)))
+        tags = F.sort_array(F.flatten(F.transform("_texts", text_tags)))
+        pos = F.transform(tags, lambda t: tag_struct(t["result"], t["word"], t["index"]))
+        return texts.withColumn("pos", F.when(F.col(key).isNotNull() & (F.size("_texts") > 0), pos)).drop("_texts")
     tags = tag_tokens(posts, col, key, tagger)
     grouped = tags.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("index", "result", "word"))).alias("_tags"))
     pos = grouped.select(key, F.transform("_tags", lambda e: tag_struct(e["result"], e["word"], e["index"])).alias("pos"))
     return posts.join(pos, key, "left")
 
 
+def text_tags(text: Column) -> Column:
+    """The rule tagger's tags of one text: array<struct<index, result, word>>."""
+    def tag(words: Column) -> Column:
+        features = F.transform(words, lambda word, at: F.struct(
+            word.alias("word"), at.alias("index"), *[c.alias(n) for n, c in token_features(word, F.get(words, at - 1)).items()]))
+        return F.transform(features, lambda t: F.struct(
+            t["index"].alias("index"), rule_tag_from_features(t["word"], t["_core"], t["_lower"], t["_start"]).alias("result"), t["word"].alias("word")))
+
+    return F.transform(F.array(F.split(text, WHITESPACE)), tag)[0]  # so the text is split once
+
+
 def tag_struct(tag: Column, word: Column, index: Column) -> Column:
     return F.struct(tag.alias("result"), F.create_map(F.lit("word"), word, F.lit("index"), index.cast("string")).alias("metadata"))
 

@@ -30,9 +30,10 @@ def test_rule_tagger_marks_proper_nouns_away_from_sentence_start(spark):
     assert counts == {"Lisbon": 1, "Porto": 1}
 
 
-def test_posts_are_tagged_without_a_shuffle(spark):
-    posts = spark.createDataFrame([(1, "The cat"), (2, None), (3, "")], "doc_id int, text string")
+def test_posts_are_tagged_without_a_row_per_word(spark):
+    rows = [(1, "The cat"), (2, None), (3, ""), (4, "In Lisbon."), (4, "They slept"), (4, None), (None, "No key")]
+    posts = spark.createDataFrame(rows, "doc_id int, text string")
     tagged = text.annotate_posts(posts)
-    assert "Exchange" not in plan(tagged)
+    assert "Generate" not in plan(tagged)
     by_word = text.annotate_posts(posts, tagger=text.rule_tag)  # regrouped per post
     assert sorted(map(str, tagged.collect())) == sorted(map(str, by_word.collect()))
