@@ -24,7 +24,7 @@ from starloom.sources.files import read_or_empty
 RAW_EVENT_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in EVENT_KEYS] + [T.StructField("file_date", T.DateType())])
 
 PLAY_COLUMNS = ["start_time", "user_id", "session_id", "item_in_session", "song", "artist", "length", "level", "file_date"]
-PLAY_DDL = ("row_key STRING, start_time TIMESTAMP_NTZ, user_id BIGINT, session_id BIGINT, item_in_session INT, song STRING, "
+PLAY_DDL = ("row_key BINARY, start_time TIMESTAMP_NTZ, user_id BIGINT, session_id BIGINT, item_in_session INT, song STRING, "
             "artist STRING, length DOUBLE, level STRING, file_date DATE, event_date DATE")
 
 def event_stream(spark: SparkSession, landing: str, files_per_batch: int = 7) -> DataFrame:
@@ -38,7 +38,7 @@ def play_rows(raw: DataFrame) -> DataFrame:
     except file_date, which identifies repeats of the same event."""
     typed = raw.select(*[F.col(k).try_cast(EVENT_TYPES[k]).alias(k) if k in EVENT_TYPES else F.col(k) for k in EVENT_KEYS], "file_date")
     plays = typed.filter(F.col("page") == "NextSong")
-    key = F.sha2(F.to_json(F.struct(*[F.col(k) for k in EVENT_KEYS])), 256)
+    key = F.unhex(F.md5(F.to_json(F.struct(*[F.col(k) for k in EVENT_KEYS]))))  # 16 bytes, as every play is shuffled and stored with it
     start = from_epoch_ms("ts")
     return plays.select(
         key.alias("row_key"), start.alias("start_time"), digits_to_long("userId").alias("user_id"),
