@@ -34,6 +34,7 @@ SLICE_BYTES = 1 << 20
 # Frequent words share 2**27 places in a bitmap, however many there are; a shared place can only keep a rare word in.
 PLACE_BITS, BLOCK_BITS = 27, 17
 SEED = 42  # of Spark's xxhash64
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)  # odd, with bits spread evenly
 # At most this many words have codes; all others stand for themselves, behind a mark that no code has.
 MOST_CODES, MARK = 1 << 19, "~"
 TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -63,6 +64,19 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "lang string, word string, n long").where("word != '.'").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of many words at once, given as text or as its bytes: sums over their bytes, each mixed with its place."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    _, offsets, data = words.cast(pa.binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int32)[words.offset:words.offset + len(words) + 1]
+    starts, found = bounds[:-1] - bounds[0], np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]]
+    mixed = (np.arange(len(found)) - np.repeat(starts, np.diff(bounds)) + 1).astype(np.uint64) << np.uint64(8)
+    mixed = (mixed + found) * MIXERS[0]
+    mixed = (mixed ^ mixed >> np.uint64(32)) * MIXERS[1]
+    return np.add.reduceat(mixed ^ mixed >> np.uint64(29), starts) * MIXERS[0]
+
+
 def frequent_places(counts: DataFrame, least: int) -> np.ndarray:
     """A bitmap of fixed size with the places of all words that occur ``least`` times or more."""
     def pack(groups: pa.Table) -> pa.Table:
@@ -70,7 +84,8 @@ def frequent_places(counts: DataFrame, least: int) -> np.ndarray:
         bits[groups.column("place").to_numpy() & ((1 << BLOCK_BITS) - 1)] = True
         return pa.table({"block": [groups.column("block")[0].as_py()], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    place = F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", "lang", "word")), 64 - PLACE_BITS)
+    hashed = F.arrow_udf(lambda words: pa.array(hash_words(words).view(np.int64)), "long")
+    place = F.shiftrightunsigned(F.xxhash64("lang").bitwiseXOR(hashed("word")), 64 - PLACE_BITS)
     blocks = counts.where(F.col("n") >= least).select(place.alias("place")).distinct().select(F.shiftright("place", BLOCK_BITS).alias("block"), "place").groupBy("block").applyInArrow(pack, "block long, bits binary")
     out = np.zeros((1 << (PLACE_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
     for row in blocks.collect():
@@ -94,9 +109,16 @@ class WordCodes:
         digits = [chr(c) for c in range(33, 126)]
         lengths = (itertools.product(digits, repeat=n) for n in itertools.count(1))
         self.codes = pa.array(["".join(code) for code in itertools.islice(itertools.chain.from_iterable(lengths), len(self.words))], pa.string())
+        hashes = hash_words(self.words)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
 
     def encode(self, words: pa.Array) -> pa.Array:
-        return pc.coalesce(self.codes.take(pc.index_in(words, self.words)), pc.binary_join_element_wise(MARK, words, ""))
+        """Find words by their sorted hashes, as Arrow's own lookup would index all known words again for each call."""
+        at = np.searchsorted(self.hashes, hash_words(words))
+        place = pa.array(np.append(self.order, 0)[at], mask=at == len(self.order))
+        code = pc.if_else(pc.equal(self.words.take(place), words), self.codes.take(place), None)
+        return pc.coalesce(code, pc.binary_join_element_wise(MARK, words, ""))
 
     def decode(self, phrases: pa.Array) -> pa.Array:
         """Turn phrases of codes and marked words, joined by blanks, into plain ones."""
@@ -116,9 +138,7 @@ def longest_runs(texts: DataFrame, frequent: np.ndarray, codes: Broadcast) -> Da
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SLICE_BYTES):
             for lang, words in words_by_language(part):
-                start = lang.encode() + b" "
-                hashes = (xxhash.xxh64_intdigest(start + w, SEED) for w in words.dictionary.to_pylist())
-                at = np.fromiter(hashes, np.uint64, len(words.dictionary)) >> np.uint64(64 - PLACE_BITS)
+                at = (hash_words(words.dictionary) ^ np.uint64(xxhash.xxh64_intdigest(lang, SEED))) >> np.uint64(64 - PLACE_BITS)
                 kept = table.value[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1 == 1
                 kept[pc.index(words.dictionary, b".").as_py()] = False
                 number = np.where(kept, np.cumsum(kept), 0)  # 0 ends a piece
@@ -200,10 +220,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     edge = (F.col("n") >= least) & (word("run", 3) != "")
     edges = stored(runs.where(edge), "edges")
     into = edges.groupBy(F.concat_ws(" ", word("run", 0), word("run", 2), word("run", 3)).alias("pair")).agg(F.max("n").alias("most_in"), F.max_by(word("run", 1), "n").alias("before"))
-    flows = runs.where(word("run", 2) != "").groupBy(first_words("run", 2).alias("pair")).agg(F.sum("n").alias("flow"), F.max(F.when(edge, F.col("n"))).alias("most_out"))
-    nodes = stored(flows.where(F.col("flow") >= least).join(into, "pair", "left"), "nodes")
-    words = runs.groupBy(first_words("run", 1).alias("word")).agg(F.sum("n").alias("flow")).where(F.col("flow") >= least)
-    words = stored(words.select(word("word", 0).alias("lang"), word("word", 1).alias("word"), "flow"), "words")
+    flows = runs.groupBy(first_words("run", 2).alias("pair")).agg(F.sum("n").alias("flow"), F.max(F.when(edge, F.col("n"))).alias("most_out"))
+    nodes = stored(flows.where((F.col("flow") >= least) & (word("pair", 2) != "")).join(into, "pair", "left"), "nodes")
+    coded = F.arrow_udf(lambda words: codes.value.encode(words), "string")
+    words = stored(counts.where(F.col("n") >= least).select("lang", coded("word").alias("word"), F.col("n").alias("flow")), "words")
 
     paths = compact_paths(edges, nodes)
     ends = nodes.select("pair", "flow")

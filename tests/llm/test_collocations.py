@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
-from starloom.llm.collocations import WordCodes, collocations, compact_paths
+from starloom.llm.collocations import WordCodes, collocations, compact_paths, hash_words
 
 
 def phrase_table(docs, least, top):
@@ -56,6 +57,22 @@ def test_words_without_a_code_stand_for_themselves(spark):
     assert codes.decode(pa.array([" ".join(codes.encode(words).to_pylist()), "!"])).to_pylist() == ["the rare ~ é !", "the"]
 
 
+def test_words_are_hashed_alike_in_any_array():
+    words = ["a", "b", "ab", "ba", "aa", "aab", "é", "日本", "x" * 5000]
+    hashes = hash_words(pa.array(words))
+    assert len(set(hashes.tolist())) == len(words)
+    assert hash_words(pa.array([w.encode() for w in words])[2:7]).tolist() == hashes[2:7].tolist()
+    assert hash_words(pa.array([], pa.string())).tolist() == []
+
+
+def test_a_word_whose_hash_is_taken_stands_for_itself(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.collocations.hash_words", lambda words: np.zeros(len(words), np.uint64))
+    codes = WordCodes(spark.createDataFrame([("en", "the", 900), ("en", "of", 500)], "lang string, word string, n long"))
+    words = pa.array(["the", "of", "rare"])
+    assert len(set(codes.encode(words).to_pylist())) == 3
+    assert codes.decode(codes.encode(words)).to_pylist() == words.to_pylist()
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
